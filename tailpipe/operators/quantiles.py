@@ -51,7 +51,7 @@ def exact_quantiles(
     value: str,
     quantiles: Sequence[float],
     names: Sequence[str] | None = None,
-    buckets: int = 512,
+    buckets: int = 64,
     count_name: str | None = "n_values",
     max_broadcast_groups: int = 100_000,
 ) -> DataFrame:

@@ -122,15 +122,11 @@ def top_k_emitting_trips(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     )
 
 
-def monthly_co2_series(spark: SparkSession, tables_dir: str, fleets: Sequence[str] = ("yellow", "green")) -> DataFrame:
+def monthly_series(enriched: DataFrame, fleets: Sequence[str] = ("yellow", "green")) -> DataFrame:
     """Both fleets' CO2 per month of year side by side, in millions of kg, with
-    a three-letter month label and a position in calendar order (null month last)."""
-    per_month = (
-        enriched_trip_rows(spark, tables_dir)
-        .groupBy("month_of_year")
-        .pivot("fleet", list(fleets))
-        .agg(F.sum("trip_co2_kgs"))
-    )
+    a three-letter month label and a position in calendar order (null month
+    last).  The pivot has one row per month, so ordering it is trivial."""
+    per_month = enriched.groupBy("month_of_year").pivot("fleet", list(fleets)).agg(F.sum("trip_co2_kgs"))
     w = Window.orderBy(F.asc_nulls_last("month_of_year"))
     return per_month.select(
         F.row_number().over(w).cast("bigint").alias("position"),
@@ -140,6 +136,11 @@ def monthly_co2_series(spark: SparkSession, tables_dir: str, fleets: Sequence[st
     )
 
 
+def monthly_co2_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly CO2 of both fleets side by side, years pooled, ready to chart."""
+    return monthly_series(enriched_trip_rows(spark, tables_dir))
+
+
 def _stats_by(spark: SparkSession, tables_dir: str, keys: list) -> DataFrame:
     s = co2_stats(enriched_trip_rows(spark, tables_dir), keys)
     return s.withColumn("n_trips", F.col("n_trips").cast("bigint"))

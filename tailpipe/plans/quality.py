@@ -20,7 +20,7 @@ from tailpipe.operators.calendar import in_years, month_grid
 from tailpipe.operators.cleaning import content_columns
 from tailpipe.operators.quantiles import exact_quantiles
 from tailpipe.plans.common import clean_trip_rows, raw_trips, with_trip_stages
-from tailpipe.schema import DEFAULT_FLEETS, SOURCE_FILE
+from tailpipe.schema import DEFAULT_FLEETS, SOURCE_FILE, TRIP_COLUMN_NAMES
 from tailpipe.sources.tables import read_fleet_table
 
 # Monthly file names: {fleet}_tripdata_{YYYY}-{MM}.parquet
@@ -222,9 +222,11 @@ OUT_OF_SPAN_PICKUPS_SQL = with_trip_stages(
 WHERE pickup_ts < TIMESTAMP '2015-01-01 00:00:00' OR pickup_ts >= TIMESTAMP '2025-01-01 00:00:00'"""
 )
 CROSS_FILE_DUPLICATES_SQL = with_trip_stages(
-    """SELECT fleet, pickup_ts, dropoff_ts, trip_distance, total_amount, min(source_file) AS first_file,
-       max(source_file) AS last_file, count(DISTINCT source_file)::BIGINT AS n_files, count(*)::BIGINT AS n_rows
-FROM raw_trips GROUP BY ALL EXCLUDE (source_file)"""
+    f"""SELECT fleet, pickup_ts, dropoff_ts, trip_distance, total_amount, first_file, last_file, n_files, n_rows
+FROM (SELECT fleet, {", ".join(TRIP_COLUMN_NAMES)}, min(source_file) AS first_file, max(source_file) AS last_file,
+             count(DISTINCT source_file)::BIGINT AS n_files, count(*)::BIGINT AS n_rows
+      FROM raw_trips GROUP BY fleet, {", ".join(TRIP_COLUMN_NAMES)})
+WHERE n_files >= 2"""
 )
 MISSING_MONTHS_SQL = """
 SELECT f.fleet, y.y::BIGINT AS source_year, m.m::BIGINT AS source_month
