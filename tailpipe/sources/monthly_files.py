@@ -73,8 +73,8 @@ def read_grouped_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[Da
     metadata read per file, no rows); the rows are read by the returned scans.
     """
     groups: dict[str, list[str]] = defaultdict(list)
-    for p in paths:
-        groups[footer_schema(spark, p)].append(p)
+    for p, schema in zip(paths, fs.parallel(lambda p: footer_schema(spark, p), paths)):
+        groups[schema].append(p)
     out = []
     for ps in groups.values():
         schema = spark.read.parquet(ps[0]).schema
