@@ -411,7 +411,7 @@ IMPLAUSIBLE_SPEED_TRIPS_SQL = with_trip_stages(
 FROM enriched_trips WHERE isinf(avg_mph) OR isnan(avg_mph) OR avg_mph > 80"""
 )
 ENRICHMENT_AUDIT_SQL = with_trip_stages(
-    """SELECT fleet, count(*)::BIGINT AS n_rows, count_if(trip_co2_kgs IS NULL AND trip_distance IS NOT NULL)::BIGINT
+    """SELECT fleet, count(*)::BIGINT AS n_rows, count_if(fleet || '_taxi' NOT IN (SELECT vehicle_type FROM emission_factors))::BIGINT
        AS null_factor, count_if(trip_co2_kgs IS NULL)::BIGINT AS null_co2,
        count_if(trip_distance IS NULL)::BIGINT AS null_distance,
        count_if(NOT isfinite(avg_mph))::BIGINT AS nonfinite_mph, count_if(avg_mph IS NULL)::BIGINT AS null_mph,
