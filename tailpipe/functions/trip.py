@@ -29,10 +29,17 @@ def col(c: str | Column) -> Column:
 def duration_seconds(pickup: str | Column = "pickup_ts", dropoff: str | Column = "dropoff_ts") -> Column:
     """Signed wall-clock seconds from pickup to dropoff, keeping fractions.
 
-    The difference is taken in microseconds on ``timestamp_ntz`` values, so no
-    time zone or daylight-saving shift applies and 86400.5 s stays 86400.5.
+    Subtracting two ``timestamp_ntz`` values gives an exact day-time interval
+    with no time zone involved, so daylight-saving changes, even wall-clock
+    times that do not exist in the session's zone, shift nothing, and
+    86400.5 s stays 86400.5.
     """
-    return F.timestamp_diff("MICROSECOND", col(pickup), col(dropoff)) / F.lit(1e6)
+    return _interval_seconds(col(dropoff) - col(pickup))
+
+
+def _interval_seconds(interval: Column) -> Column:
+    """Seconds of a day-time interval as a double, microseconds kept."""
+    return interval.cast("interval second").cast("decimal(20,6)").cast("double")
 
 
 def trip_co2_kgs(distance: str | Column = "trip_distance", grams_per_mile: str | Column = "co2_grams_per_mile") -> Column:
@@ -109,5 +116,6 @@ def event_time(ts: str | Column) -> Column:
     wall clock as UTC keeps every gap between events exact, whatever the
     session time zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col(ts))
-    return F.timestamp_micros(micros)
+    since_epoch = col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    micros = since_epoch.cast("interval second").cast("decimal(20,6)") * F.lit(1000000)
+    return F.timestamp_micros(micros.cast("bigint"))

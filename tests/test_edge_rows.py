@@ -13,6 +13,7 @@ from pyspark.sql import types as T_
 
 from tailpipe.operators.buckets import bucket_stats, co2_order, extremes, top_rows
 from tailpipe.operators.cleaning import clean, quarantine
+from tailpipe.functions.trip import duration_seconds
 from tailpipe.operators.enrich import enrich
 from tailpipe.schema import CLEAN_STRUCT, FACTOR_STRUCT
 
@@ -95,14 +96,25 @@ def test_derived_columns(raw, factors):
 
 
 def test_session_time_zone_changes_nothing(spark, raw, factors):
-    before = sorted(map(tuple, enrich(clean(raw), factors).drop("avg_mph").collect()), key=repr)
+    # A pickup at 02:15 on 2024-03-10 does not exist on New York clocks.
+    gap = spark.createDataFrame(
+        [(T(2024, 3, 10, 2, 15), T(2024, 3, 10, 2, 45))], "pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz"
+    ).select(duration_seconds().alias("d"))
+
+    def snapshot():
+        rows = enrich(clean(raw), factors).collect()
+        return sorted((tuple("nan" if isinstance(x, float) and math.isnan(x) else x for x in r) for r in rows),
+                      key=repr), gap.first().d
+
     old = spark.conf.get("spark.sql.session.timeZone")
+    before = snapshot()
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        after = sorted(map(tuple, enrich(clean(raw), factors).drop("avg_mph").collect()), key=repr)
+        after = snapshot()
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
+    assert after[1] == 1800.0
 
 
 def test_totals_top_trip_and_extremes(raw, factors):
