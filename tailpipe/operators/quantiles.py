@@ -17,6 +17,11 @@ exact order statistics in three steps, each distributed:
 
 The q-quantile of n values is the value at zero-based position (n - 1) * q,
 interpolated linearly between neighbours; NaN sorts above every number.
+
+The operator first counts distinct values per group.  When no group has more
+than ``in_memory_limit`` of them, Spark's exact ``percentile`` is used
+directly: its per-group buffer holds one entry per distinct value, so that
+count is a proven bound on its memory.  Otherwise the three steps above run.
 """
 
 from __future__ import annotations
@@ -54,6 +59,7 @@ def exact_quantiles(
     buckets: int = 64,
     count_name: str | None = "n_values",
     max_broadcast_groups: int = 100_000,
+    in_memory_limit: int = 1_000_000,
 ) -> DataFrame:
     """One row per group with non-null values: ``by``, optionally the count of
     values, and one column per quantile (named ``names``)."""
@@ -63,6 +69,17 @@ def exact_quantiles(
     v = F.col(value).cast("double")
     hist = df.where(v.isNotNull()).groupBy(*by, v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
 
+    widest = hist.groupBy(*by).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
+    if widest is None or widest <= in_memory_limit:
+        exact = df.where(v.isNotNull()).groupBy(*by).agg(
+            F.count(F.lit(1)).alias("_n"), F.percentile(v, [float(q) for q in quantiles]).alias("_q")
+        )
+        cols = [F.col(c) for c in by]
+        if count_name:
+            cols.append(F.col("_n").cast("bigint").alias(count_name))
+        cols += [F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
+        return exact.select(*cols)
+
     # Step 2: approximate cut points on the distinct non-NaN values, one sketch per group.
     fractions = [i / buckets for i in range(1, buckets)]
     sketch = (

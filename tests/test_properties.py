@@ -52,8 +52,8 @@ def _numpy_quantile(values, q):
     return v[lo] if frac == 0 or v[lo] == v[hi] else v[lo] + (v[hi] - v[lo]) * frac
 
 
-@pytest.mark.parametrize("buckets", [2, 4, 64])
-def test_exact_quantiles_match_brute_force(spark, buckets):
+@pytest.mark.parametrize("buckets,limit", [(2, 0), (4, 0), (64, 0), (64, 1_000_000)])
+def test_exact_quantiles_match_brute_force(spark, buckets, limit):
     rng = random.Random(buckets)
     rows = []
     for g, n in (("a", 1), ("b", 2), ("c", 997), ("d", 3000)):
@@ -64,7 +64,8 @@ def test_exact_quantiles_match_brute_force(spark, buckets):
     rows += [("d", None), ("e", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     qs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs, buckets=buckets).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs, buckets=buckets,
+                                                         in_memory_limit=limit).collect()}
     assert set(got) == {"a", "b", "c", "d"}
     for g in got:
         values = [x for gg, x in rows if gg == g and x is not None]
@@ -75,8 +76,9 @@ def test_exact_quantiles_match_brute_force(spark, buckets):
 
 def test_exact_median_puts_nan_last(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("a", 3.0), ("a", float("nan"))], "g string, x double")
-    r = exact_quantiles(df, ["g"], "x", [0.0, 0.5, 1.0]).first()
-    assert r["q0.0"] == 1.0 and math.isnan(r["q0.5"]) and math.isnan(r["q1.0"])
+    for limit in (0, 10):
+        r = exact_quantiles(df, ["g"], "x", [0.0, 0.5, 1.0], in_memory_limit=limit).first()
+        assert r["q0.0"] == 1.0 and math.isnan(r["q0.5"]) and math.isnan(r["q1.0"])
 
 
 def test_sigma_clipping_matches_brute_force(spark, sf01):
