@@ -288,3 +288,12 @@ c AS (SELECT fleet, year(pickup_ts)::BIGINT AS y, month(pickup_ts)::BIGINT AS m,
 SELECT r.fleet, r.y AS pickup_year, r.m AS month_of_year, r.n::BIGINT AS n_raw, coalesce(c.n, 0)::BIGINT AS n_clean
 FROM r LEFT JOIN c ON r.fleet = c.fleet AND r.y IS NOT DISTINCT FROM c.y AND r.m IS NOT DISTINCT FROM c.m"""
 )
+STAGE_ROW_COUNTS_SQL = with_trip_stages(
+    """SELECT 'raw' AS stage, f.fleet, (SELECT count(*) FROM raw_trips r WHERE r.fleet = f.fleet)::BIGINT AS n_rows
+FROM (VALUES ('yellow'), ('green')) f(fleet)
+UNION ALL SELECT 'clean', f.fleet, (SELECT count(*) FROM clean_trips c WHERE c.fleet = f.fleet)::BIGINT
+FROM (VALUES ('yellow'), ('green')) f(fleet)
+UNION ALL SELECT 'enriched', f.fleet, (SELECT count(*) FROM enriched_trips e WHERE e.fleet = f.fleet)::BIGINT
+FROM (VALUES ('yellow'), ('green')) f(fleet)
+UNION ALL SELECT 'factors', NULL, (SELECT count(*) FROM emission_factors)::BIGINT"""
+)

@@ -424,3 +424,27 @@ FACTOR_WHAT_IF_SQL = with_trip_stages(
         WHERE c.fleet = f.fleet AND c.trip_distance IS NOT NULL) AS total_co2_kgs
 FROM (VALUES ('yellow'), ('green')) f(fleet), emission_factors e"""
 )
+EXTREMES_BY_YEAR_SQL = with_trip_stages(
+    """, b AS (
+  SELECT fleet, year(pickup_ts)::BIGINT AS pickup_year, 'hour' AS grain, hour_of_day AS bucket,
+         avg(trip_co2_kgs) AS avg_co2 FROM enriched_trips WHERE year(pickup_ts) BETWEEN 2015 AND 2024 GROUP BY ALL
+  UNION ALL SELECT fleet, year(pickup_ts), 'weekday', day_of_week, avg(trip_co2_kgs) FROM enriched_trips
+            WHERE year(pickup_ts) BETWEEN 2015 AND 2024 GROUP BY ALL
+  UNION ALL SELECT fleet, year(pickup_ts), 'week', week_of_year, avg(trip_co2_kgs) FROM enriched_trips
+            WHERE year(pickup_ts) BETWEEN 2015 AND 2024 GROUP BY ALL
+  UNION ALL SELECT fleet, year(pickup_ts), 'month', month_of_year, avg(trip_co2_kgs) FROM enriched_trips
+            WHERE year(pickup_ts) BETWEEN 2015 AND 2024 GROUP BY ALL
+), valid AS (SELECT * FROM b WHERE bucket IS NOT NULL AND avg_co2 IS NOT NULL),
+picked AS (
+  SELECT fleet, pickup_year, grain, 'heaviest' AS extreme, arg_min(bucket, (-avg_co2, bucket)) AS bucket
+  FROM valid GROUP BY ALL
+  UNION ALL
+  SELECT fleet, pickup_year, grain, 'lightest', arg_min(bucket, (avg_co2, bucket)) FROM valid GROUP BY ALL
+)
+SELECT p.fleet, p.pickup_year, p.grain, p.extreme, p.bucket,
+       CASE p.grain WHEN 'weekday' THEN ['Sunday','Monday','Tuesday','Wednesday','Thursday','Friday','Saturday'][p.bucket + 1]
+                    WHEN 'month' THEN ['January','February','March','April','May','June','July','August','September',
+                                       'October','November','December'][p.bucket] END AS label,
+       v.avg_co2
+FROM picked p JOIN valid v USING (fleet, pickup_year, grain, bucket)"""
+)

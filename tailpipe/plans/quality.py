@@ -242,3 +242,37 @@ DURATION_HISTOGRAM_SQL = with_trip_stages(
     f"SELECT fleet, floor({_DURATION} / 60)::BIGINT AS minute_low, count(*)::BIGINT AS n_trips "
     f"FROM clean_trips GROUP BY ALL"
 )
+
+
+def _null_profile_sql(table: str, columns: list[tuple[str, bool]]) -> str:
+    parts = [
+        f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*)::BIGINT AS n_rows, "
+        f"count_if({name} IS NULL)::BIGINT AS n_null, "
+        + (f"coalesce(count_if(isnan({name})), 0)::BIGINT" if floating else "0::BIGINT")
+        + f" AS n_nan FROM {table}"
+        for name, floating in columns
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+_YELLOW_FILE_COLUMNS = [
+    ("vendor_id", False), ("tpep_pickup_datetime", False), ("tpep_dropoff_datetime", False),
+    ("passenger_count", False), ("trip_distance", True), ("ratecode_id", False), ("store_and_fwd_flag", False),
+    ("pu_location_id", False), ("do_location_id", False), ("payment_type", False), ("fare_amount", True),
+    ("extra", True), ("mta_tax", True), ("tip_amount", True), ("tolls_amount", True),
+    ("improvement_surcharge", True), ("total_amount", True), ("congestion_surcharge", True), ("airport_fee", True),
+    ("source_file", False),
+]
+_GREEN_FILE_COLUMNS = [
+    ("vendor_id", False), ("lpep_pickup_datetime", False), ("lpep_dropoff_datetime", False),
+    ("store_and_fwd_flag", False), ("ratecode_id", False), ("pu_location_id", False), ("do_location_id", False),
+    ("passenger_count", True), ("trip_distance", True), ("fare_amount", True), ("extra", True), ("mta_tax", True),
+    ("tip_amount", True), ("tolls_amount", True), ("ehail_fee", True), ("improvement_surcharge", True),
+    ("total_amount", True), ("payment_type", False), ("trip_type", False), ("congestion_surcharge", True),
+    ("source_file", False),
+]
+RAW_NULL_PROFILE_SQL = (
+    _null_profile_sql("yellow_trips", _YELLOW_FILE_COLUMNS)
+    + "\nUNION ALL "
+    + _null_profile_sql("green_trips", _GREEN_FILE_COLUMNS)
+)
