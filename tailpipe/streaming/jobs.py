@@ -119,11 +119,15 @@ def load_new_months(
             rows = batch.withColumns({
                 "source_year": F.regexp_extract(name, FILE_NAME_SQL, 2).cast("bigint"),
                 "source_month": F.regexp_extract(name, FILE_NAME_SQL, 3).cast("bigint"),
-            }).drop("_file")
-            months = [(fleet, int(r[0]), int(r[1])) for r in
-                      rows.select("source_year", "source_month").distinct().collect()]
-            conformed = conform(rows, fleet, passthrough=("source_year", "source_month"))
-            raw_store.write_partitions(batch.sparkSession, conformed, raw_root, months, replace=True)
+            }).drop("_file").persist()
+            try:
+                # The batch is read once: the month list and the write share it.
+                months = [(fleet, int(r[0]), int(r[1])) for r in
+                          rows.select("source_year", "source_month").distinct().collect()]
+                conformed = conform(rows, fleet, passthrough=("source_year", "source_month"))
+                raw_store.write_partitions(batch.sparkSession, conformed, raw_root, months, replace=True)
+            finally:
+                rows.unpersist()
 
         _run(raw.writeStream.foreachBatch(commit_batch), f"{checkpoint_root.rstrip('/')}/{fleet}")
     return raw_store.read_raw(spark, raw_root)
