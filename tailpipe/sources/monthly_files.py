@@ -67,7 +67,12 @@ def with_file_month(df: DataFrame) -> DataFrame:
 
 
 def read_grouped_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
-    """One DataFrame per distinct file schema, each with its file's fleet and month.
+    """One DataFrame per distinct file schema, each with its file's fleet and month."""
+    return [df for _, df in group_by_schema(spark, paths)]
+
+
+def group_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[tuple[list[str], DataFrame]]:
+    """The files grouped by schema, each group with one scan of its files.
 
     Only Parquet footers are read on the driver to find the schemas (a
     metadata read per file, no rows); the rows are read by the returned scans.
@@ -78,7 +83,7 @@ def read_grouped_by_schema(spark: SparkSession, paths: Sequence[str]) -> list[Da
     out = []
     for ps in groups.values():
         schema = spark.read.parquet(ps[0]).schema
-        out.append(with_file_month(spark.read.schema(schema).parquet(*ps)))
+        out.append((ps, with_file_month(spark.read.schema(schema).parquet(*ps))))
     return out
 
 
