@@ -38,8 +38,12 @@ def duration_seconds(pickup: str | Column = "pickup_ts", dropoff: str | Column =
 
 
 def _interval_seconds(interval: Column) -> Column:
-    """Seconds of a day-time interval as a double, microseconds kept."""
-    return interval.cast("interval second").cast("decimal(20,6)").cast("double")
+    """Seconds of a day-time interval as a double, microseconds kept.
+
+    decimal(18,6) holds any interval up to 31,000 years in a single long, so
+    the conversion stays cheap; it yields exactly microseconds / 1e6.
+    """
+    return interval.cast("interval second").cast("decimal(18,6)").cast("double")
 
 
 def trip_co2_kgs(distance: str | Column = "trip_distance", grams_per_mile: str | Column = "co2_grams_per_mile") -> Column:
@@ -117,5 +121,4 @@ def event_time(ts: str | Column) -> Column:
     session time zone.
     """
     since_epoch = col(ts) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    micros = since_epoch.cast("interval second").cast("decimal(20,6)") * F.lit(1000000)
-    return F.timestamp_micros(micros.cast("bigint"))
+    return F.timestamp_seconds(_interval_seconds(since_epoch))
