@@ -18,7 +18,8 @@ exact order statistics in three steps, each distributed:
 The q-quantile of n values is the value at zero-based position (n - 1) * q,
 interpolated linearly between neighbours; NaN sorts above every number.
 
-The operator first counts distinct values per group.  When no group has more
+The per-group value counts are checkpointed to the session's shared folder, so
+the input is read once.  The operator then counts distinct values per group.  When no group has more
 than ``in_memory_limit`` of them, Spark's exact ``percentile`` is used
 directly: its per-group buffer holds one entry per distinct value, so that
 count is a proven bound on its memory.  Otherwise the three steps above run.
@@ -32,6 +33,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tailpipe.sources.workdir import shared_dir
+
 
 def _with_bucket(df: DataFrame, value: str, bounds: str, n_bounds: int, out: str) -> DataFrame:
     """Add ``out``: how many of the sorted ``bounds`` lie below ``value``,
@@ -67,12 +70,16 @@ def exact_quantiles(
     by = list(by)
     names = list(names or [f"q{q}" for q in quantiles])
     v = F.col(value).cast("double")
-    hist = df.where(v.isNotNull()).groupBy(*by, v.alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    # The input is read once: every later step works on this checkpointed
+    # count of each distinct value, which is no larger than the input and
+    # usually far smaller.
+    shared_dir(spark)
+    hist = df.where(v.isNotNull()).groupBy(*by, v.alias("v")).agg(F.count(F.lit(1)).alias("c")).checkpoint()
 
     widest = hist.groupBy(*by).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
     if widest is None or widest <= in_memory_limit:
-        exact = df.where(v.isNotNull()).groupBy(*by).agg(
-            F.count(F.lit(1)).alias("_n"), F.percentile(v, [float(q) for q in quantiles]).alias("_q")
+        exact = hist.groupBy(*by).agg(
+            F.sum("c").alias("_n"), F.percentile("v", [float(q) for q in quantiles], F.col("c")).alias("_q")
         )
         cols = [F.col(c) for c in by]
         if count_name:
