@@ -26,18 +26,37 @@ from tailpipe.functions.rules import default_rules, keep_condition
 from tailpipe.functions.trip import event_time, pickup_year
 from tailpipe.operators.cleaning import rule_violation_counts
 from tailpipe.operators.enrich import enrich
-from tailpipe.operators.normalize import conform
+from tailpipe.operators.normalize import SchemaMismatchError, conform
 from tailpipe.schema import DEFAULT_FLEETS, SOURCE_FILE, TRIP_COLUMN_NAMES
 from tailpipe.sources import fs, raw_store, stage_store
-from tailpipe.sources.monthly_files import FILE_NAME_SQL
+from tailpipe.sources.monthly_files import FILE_NAME_SQL, group_by_schema
 
 
 def fleet_file_schema(spark: SparkSession, landing_dir: str, fleet: str) -> T.StructType:
-    """Schema of the fleet's files, taken from one that has landed."""
+    """Union of the columns of every file of ``fleet`` landed so far.
+
+    Monthly files gain columns over the years, so the stream reads the union
+    (a file without a column reads it as null).  Files are grouped by their
+    footers, so only one schema per distinct layout is resolved.  Names are
+    compared ignoring case; the same column with two types is an error, as a
+    stream reads every file with one schema.
+    """
     names = sorted(n for n in fs.list_names(spark, landing_dir) if n.startswith(f"{fleet}_tripdata_"))
     if not names:
         raise FileNotFoundError(f"no {fleet} files in {landing_dir}")
-    return spark.read.parquet(f"{landing_dir.rstrip('/')}/{names[0]}").schema
+    paths = [f"{landing_dir.rstrip('/')}/{n}" for n in names]
+    fields: dict[str, T.StructField] = {}
+    for group, _ in group_by_schema(spark, paths):
+        for f in spark.read.parquet(group[0]).schema.fields:
+            seen = fields.get(f.name.lower())
+            if seen is None:
+                fields[f.name.lower()] = f
+            elif seen.dataType != f.dataType:
+                raise SchemaMismatchError(
+                    f"{fleet} files disagree on {f.name}: {seen.dataType.simpleString()} and "
+                    f"{f.dataType.simpleString()}; load them with the batch loader, which conforms each file"
+                )
+    return T.StructType(list(fields.values()))
 
 
 def fleet_stream(

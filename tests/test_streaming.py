@@ -65,3 +65,23 @@ def test_streaming_clean_and_restart(spark, data_dir, months, tmp_path):
     windows = jobs.hourly_co2_windows(spark, landing, read_factors(spark, f"{data_dir}/sf0.01"),
                                       f"{tmp_path}/hourly", f"{tmp_path}/hourly_ckpt")
     assert windows.agg(F.sum("n_trips")).first()[0] == batch.where(F.col("pickup_ts").isNotNull()).count()
+
+
+def test_stream_schema_is_the_union_of_landed_files(spark, tmp_path):
+    # Made-up files: the later one adds a column, as real monthly files did.
+    landing = f"{tmp_path}/landing"
+    for name, rows, schema in (
+        ("yellow_tripdata_2018-12.parquet", [(1, 2.0)], "vendor_id bigint, trip_distance double"),
+        ("yellow_tripdata_2019-01.parquet", [(2, 3.0, 2.5)],
+         "vendor_id bigint, trip_distance double, congestion_surcharge double"),
+    ):
+        stage = f"{tmp_path}/{name}.d"
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(stage)
+        part = [n for n in fs.list_names(spark, stage) if n.endswith(".parquet")][0]
+        fs.mkdirs(spark, landing)
+        fs.rename(spark, f"{stage}/{part}", f"{landing}/{name}")
+    schema = jobs.fleet_file_schema(spark, landing, "yellow")
+    assert [f.name for f in schema.fields] == ["vendor_id", "trip_distance", "congestion_surcharge"]
+    out = jobs.load_new_months(spark, landing, f"{tmp_path}/raw", f"{tmp_path}/ckpt", fleets=("yellow",))
+    got = {r.vendor_id: r.congestion_surcharge for r in out.collect()}
+    assert got == {1: None, 2: 2.5}
