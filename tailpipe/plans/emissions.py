@@ -291,6 +291,31 @@ def factor_what_if(spark: SparkSession, tables_dir: str, fleets: Sequence[str] =
     )
 
 
+def zone_hour_co2_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and total CO2 per trip for each fleet, pickup zone and pickup hour,
+    years pooled: which zones make the heaviest hours heavy.  Null zones or
+    hours form their own groups."""
+    return _stats_by(spark, tables_dir, ["fleet", "pu_location_id", "hour_of_day"])
+
+
+def airport_trip_share(spark: SparkSession, tables_dir: str, first_year: int = 2015, last_year: int = 2024) -> DataFrame:
+    """Per fleet and pickup year of the span: trips and CO2 of airport-rate
+    trips (rate code 2) and their share of the fleet's CO2 that year (null when
+    the year's CO2 is 0 or null)."""
+    e = enriched_trip_rows(spark, tables_dir).where(in_years("pickup_ts", first_year, last_year))
+    airport = F.col("ratecode_id") == 2
+    per_year = e.groupBy("fleet", pickup_year().alias("pickup_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_trips"),
+        F.count_if(airport).cast("bigint").alias("n_airport_trips"),
+        F.sum("trip_co2_kgs").alias("total_co2"),
+        F.sum(F.when(airport, F.col("trip_co2_kgs"))).alias("airport_co2"),
+    )
+    return per_year.withColumn(
+        "airport_co2_share",
+        F.when(F.col("total_co2") != 0, F.coalesce("airport_co2", F.lit(0.0)) / F.col("total_co2")),
+    )
+
+
 # Reference SQL for the jobs above, over views yellow_trips, green_trips and
 # emission_factors.
 ENRICH_TRIPS_SQL = with_trip_stages("SELECT * FROM enriched_trips")
@@ -448,3 +473,13 @@ SELECT p.fleet, p.pickup_year, p.grain, p.extreme, p.bucket,
        v.avg_co2
 FROM picked p JOIN valid v USING (fleet, pickup_year, grain, bucket)"""
 )
+ZONE_HOUR_CO2_PROFILE_SQL = _stats_sql("fleet, pu_location_id, hour_of_day")
+AIRPORT_TRIP_SHARE_SQL = with_trip_stages(
+    """SELECT fleet, year(pickup_ts)::BIGINT AS pickup_year, count(*)::BIGINT AS n_trips,
+       count_if(ratecode_id = 2)::BIGINT AS n_airport_trips, sum(trip_co2_kgs) AS total_co2,
+       sum(trip_co2_kgs) FILTER (WHERE ratecode_id = 2) AS airport_co2,
+       CASE WHEN sum(trip_co2_kgs) <> 0
+            THEN coalesce(sum(trip_co2_kgs) FILTER (WHERE ratecode_id = 2), 0) / sum(trip_co2_kgs) END
+         AS airport_co2_share
+FROM enriched_trips WHERE year(pickup_ts) BETWEEN 2015 AND 2024 GROUP BY ALL"""
+)
