@@ -185,13 +185,23 @@ def co2_by_passenger_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_zones_by_co2(spark: SparkSession, tables_dir: str, k: int = 5, first_year: int = 2015, last_year: int = 2024) -> DataFrame:
     """The ``k`` pickup zones with the most CO2 per fleet and year; ties go to
-    the lower zone."""
+    the lower zone.
+
+    Totals are summed as decimal(38,12): each CO2 value has far fewer than 12
+    decimals, so the sum is exact and the same in any order.  Zones whose
+    totals are equal then tie exactly and the lower zone wins, instead of the
+    order of a floating-point sum deciding.
+    """
     e = enriched_trip_rows(spark, tables_dir).where(in_years("pickup_ts", first_year, last_year))
-    per_zone = co2_stats(e, ["fleet", pickup_year().alias("pickup_year"), "pu_location_id"]).where(
-        F.col("total_co2").isNotNull()
+    per_zone = (
+        e.groupBy("fleet", pickup_year().alias("pickup_year"), "pu_location_id")
+        .agg(F.sum(F.col("trip_co2_kgs").cast("decimal(38,12)")).alias("exact_co2"),
+             F.count(F.lit(1)).cast("bigint").alias("n_trips"))
+        .where(F.col("exact_co2").isNotNull())
     )
-    ranked = top_rows(per_zone, k, [F.desc("total_co2"), F.asc("pu_location_id")], by=("fleet", "pickup_year"))
-    return ranked.select("fleet", "pickup_year", "rank", "pu_location_id", "total_co2", F.col("n_trips").cast("bigint"))
+    ranked = top_rows(per_zone, k, [F.desc("exact_co2"), F.asc("pu_location_id")], by=("fleet", "pickup_year"))
+    return ranked.select("fleet", "pickup_year", "rank", "pu_location_id",
+                         F.col("exact_co2").cast("double").alias("total_co2"), "n_trips")
 
 
 def fleet_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,8 +418,8 @@ TOP_ZONES_BY_CO2_SQL = with_trip_stages(
     """SELECT * FROM (
   SELECT fleet, pickup_year, row_number() OVER (PARTITION BY fleet, pickup_year
            ORDER BY total_co2 DESC, pu_location_id)::BIGINT AS rank, pu_location_id, total_co2, n_trips
-  FROM (SELECT fleet, year(pickup_ts)::BIGINT AS pickup_year, pu_location_id, sum(trip_co2_kgs) AS total_co2,
-               count(*)::BIGINT AS n_trips
+  FROM (SELECT fleet, year(pickup_ts)::BIGINT AS pickup_year, pu_location_id,
+               sum(trip_co2_kgs::DECIMAL(38,12))::DOUBLE AS total_co2, count(*)::BIGINT AS n_trips
         FROM enriched_trips WHERE year(pickup_ts) BETWEEN 2015 AND 2024 GROUP BY ALL)
   WHERE total_co2 IS NOT NULL) WHERE rank <= 5"""
 )
