@@ -27,11 +27,13 @@ class SchemaMismatchError(ValueError):
 
 def cast_to(c: Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast ``c`` to ``target``; fractional values round half away from zero
-    before they become integers, so 1.5 passengers becomes 2 rather than 1."""
+    before they become integers, so 1.5 passengers becomes 2 rather than 1.
+    A fractional value with no integer meaning (NaN, infinite, out of range)
+    becomes null instead of failing the whole load."""
     if source == target:
         return c
     if isinstance(target, _INTEGRAL) and isinstance(source, _FRACTIONAL):
-        return F.round(c).cast(target)
+        return F.round(c).try_cast(target)
     return c.cast(target)
 
 

@@ -176,3 +176,12 @@ def test_factor_csv_replaces_table(spark, scratch):
     assert sorted(map(tuple, first.collect()), key=repr) == sorted(map(tuple, second.collect()), key=repr)
     assert " green_taxi" in {r.vehicle_type for r in second.collect()}
     assert second.count() == 3
+
+
+def test_fractional_counts_round_and_nan_becomes_null(spark):
+    from tailpipe.operators.normalize import conform
+
+    # Made-up green rows: half counts, a negative half, NaN and an absurd value.
+    df = spark.createDataFrame([(1.5,), (-2.5,), (float("nan"),), (1e30,), (None,)], "passenger_count double")
+    got = [r.passenger_count for r in conform(df, "green").collect()]
+    assert got == [2, -3, None, None, None]
