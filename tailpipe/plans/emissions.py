@@ -16,7 +16,7 @@ from tailpipe.functions.trip import is_finite, is_infinite, month_label, pickup_
 from tailpipe.operators.buckets import bucket_stats, co2_order, co2_stats, extremes, rank_buckets, top_rows
 from tailpipe.operators.calendar import fleet_column, fleet_frame, in_years
 from tailpipe.operators.enrich import enrich
-from tailpipe.plans.common import clean_trip_rows, enriched_trip_rows, raw_trips, with_trip_stages
+from tailpipe.plans.common import clean_trip_rows, enriched_trip_rows, with_trip_stages
 from tailpipe.schema import DEFAULT_FLEETS, ENRICHED_STRUCT
 from tailpipe.sources.tables import read_factors
 from tailpipe.sources.workdir import run_dir
