@@ -185,3 +185,21 @@ def test_fractional_counts_round_and_nan_becomes_null(spark):
     df = spark.createDataFrame([(1.5,), (-2.5,), (float("nan"),), (1e30,), (None,)], "passenger_count double")
     got = [r.passenger_count for r in conform(df, "green").collect()]
     assert got == [2, -3, None, None, None]
+
+
+def test_command_line_refresh(spark, landing, scratch, capsys):
+    from tailpipe.__main__ import main
+
+    csv = f"{scratch}/factors.csv"
+    with open(csv, "w") as f:
+        f.write("vehicle_type,fuel_type,mpg_city,mpg_highway,co2_grams_per_mile,vehicle_year_avg\n"
+                "yellow_taxi,gasoline,25,32,380,2018\ngreen_taxi,gasoline,28,36,350,2019\n")
+    args = ["--landing", landing, "--factors", csv, "--out", f"{scratch}/wh", "--start", "2024-01", "--end", "2024-04"]
+    main(args)
+    main(args)
+    out = capsys.readouterr().out
+    assert out.count("yellow") == 2 and out.count("green") == 2
+    from tailpipe.sources import stage_store
+
+    assert stage_store.read_current(spark, f"{scratch}/wh/enriched_trips").count() == 10
+    assert stage_store.current_version(spark, f"{scratch}/wh/enriched_trips") == 2
