@@ -116,7 +116,11 @@ def top_emitting_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_k_emitting_trips(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` trips with the most CO2 per fleet, ranked from 1."""
     e = enriched_trip_rows(spark, tables_dir).where(F.col("trip_co2_kgs").isNotNull())
-    return top_rows(e, k, co2_order()).select(
+    # Rows tied on CO2 and pickup are interchangeable; ordering them by the
+    # other reported columns makes the ranking repeatable.
+    ties = [F.asc_nulls_last(c) for c in ("dropoff_ts", "passenger_count", "trip_distance", "pu_location_id",
+                                          "do_location_id")]
+    return top_rows(e, k, co2_order() + ties).select(
         "fleet", "rank", "trip_co2_kgs", "pickup_ts", "dropoff_ts", "passenger_count", "trip_distance",
         "pu_location_id", "do_location_id",
     )
@@ -382,7 +386,9 @@ FROM picked p JOIN valid v USING (fleet, grain, bucket)"""
 )
 TOP_K_EMITTING_TRIPS_SQL = with_trip_stages(
     """SELECT * FROM (
-  SELECT fleet, row_number() OVER (PARTITION BY fleet ORDER BY trip_co2_kgs DESC, pickup_ts ASC NULLS LAST)::BIGINT
+  SELECT fleet, row_number() OVER (PARTITION BY fleet ORDER BY trip_co2_kgs DESC, pickup_ts ASC NULLS LAST,
+           dropoff_ts ASC NULLS LAST, passenger_count ASC NULLS LAST, trip_distance ASC NULLS LAST,
+           pu_location_id ASC NULLS LAST, do_location_id ASC NULLS LAST)::BIGINT
          AS rank, trip_co2_kgs, pickup_ts, dropoff_ts, passenger_count, trip_distance, pu_location_id, do_location_id
   FROM enriched_trips WHERE trip_co2_kgs IS NOT NULL) WHERE rank <= 10"""
 )
