@@ -110,7 +110,10 @@ def top_emitting_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched trip with the most CO2 per fleet; among equal CO2 the
     earliest pickup, null pickups last."""
     e = enriched_trip_rows(spark, tables_dir).where(F.col("trip_co2_kgs").isNotNull())
-    return top_rows(e, 1, co2_order()).select(*ENRICHED_OUTPUT_COLUMNS)
+    # Rows tied on CO2 and pickup are equally right; ordering them by every
+    # other column makes the choice repeatable.
+    rest = [F.asc_nulls_last(c) for c in ENRICHED_OUTPUT_COLUMNS if c not in ("fleet", "trip_co2_kgs", "pickup_ts")]
+    return top_rows(e, 1, co2_order() + rest).select(*ENRICHED_OUTPUT_COLUMNS)
 
 
 def top_k_emitting_trips(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -499,3 +502,9 @@ AIRPORT_TRIP_SHARE_SQL = with_trip_stages(
          AS airport_co2_share
 FROM enriched_trips WHERE year(pickup_ts) BETWEEN 2015 AND 2024 GROUP BY ALL"""
 )
+TOP_EMITTING_TRIP_SQL = with_trip_stages(
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY fleet ORDER BY trip_co2_kgs DESC, "
+    "pickup_ts ASC NULLS LAST, "
+    + ", ".join(f"{c} ASC NULLS LAST" for c in ENRICHED_OUTPUT_COLUMNS if c not in ("fleet", "trip_co2_kgs", "pickup_ts"))
+    + ") AS rn FROM enriched_trips WHERE trip_co2_kgs IS NOT NULL) WHERE rn = 1"
+)
