@@ -64,6 +64,10 @@ class Files:
         finally:
             out.close()
 
+    def set_modified(self, p: str, millis: int) -> None:
+        """Set ``p``'s modification time (milliseconds since the epoch)."""
+        self._fs.setTimes(self._Path(p), millis, -1)
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._Path(p))
         try:

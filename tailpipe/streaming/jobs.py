@@ -224,10 +224,23 @@ def daily_co2_with_watermark(
     seen minus ``lateness``) has passed its end; rows arriving later than that
     are dropped.  Copies of a row arriving within the allowance count once.
 
+    A single clock fault (a pickup decades ahead) would carry the watermark
+    past every real day and drop all later rows, so only rows picked up within
+    their delivering file's month, widened by ``lateness`` on both sides, take
+    part; the others are clock faults for this job.
+
     Output (append only): fleet, pickup_date, n_trips, total_co2.
     """
     trips = trip_stream(spark, landing_dir, fleets, files_per_batch)
-    kept = trips.where(keep_condition(default_rules()) & F.col("pickup_ts").isNotNull()).select(
+    name = F.col(SOURCE_FILE)
+    year = F.regexp_extract(name, FILE_NAME_SQL, 2).cast("int")
+    month = F.regexp_extract(name, FILE_NAME_SQL, 3).cast("int")
+    month_start = F.make_timestamp_ntz(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    next_month = F.make_timestamp_ntz(year + F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1), F.lit(0),
+                                      F.lit(0), F.lit(0))
+    allowance = F.expr(f"INTERVAL {lateness}")
+    in_file_month = (F.col("pickup_ts") >= month_start - allowance) & (F.col("pickup_ts") < next_month + allowance)
+    kept = trips.where(keep_condition(default_rules()) & F.col("pickup_ts").isNotNull() & in_file_month).select(
         "fleet", *TRIP_COLUMN_NAMES
     )
     timed = _dedupe_key_values(kept).withColumn("event_ts", event_time("pickup_ts")).withWatermark(
