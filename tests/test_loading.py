@@ -203,3 +203,12 @@ def test_command_line_refresh(spark, landing, scratch, capsys):
 
     assert stage_store.read_current(spark, f"{scratch}/wh/enriched_trips").count() == 10
     assert stage_store.current_version(spark, f"{scratch}/wh/enriched_trips") == 2
+
+
+def test_work_folders_come_from_the_session_checkpoint_dir(spark):
+    from tailpipe.sources.workdir import run_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir()
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(base) and b.startswith(base)
