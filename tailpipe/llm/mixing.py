@@ -95,9 +95,10 @@ def slots(targets: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) ->
         F.least(F.round(F.col("target") / F.col("source_size") * blocks), F.floor(F.lit(MAX_REPEATS) * blocks)).cast("long").alias("n"),
         F.sum("target").over(Window.partitionBy(F.lit(0))).alias("mix_size"),
     ).where("n > 0")
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     each = (
         planned.withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n") - 1) / SLOT_RUN))))
-        .repartition("source_key", "run")
+        .repartition(tasks, "source_key", "run")
         .withColumn(
             "slot",
             F.explode(F.sequence(F.col("run") * SLOT_RUN, F.least((F.col("run") + 1) * SLOT_RUN, F.col("n")) - 1)),
@@ -137,7 +138,8 @@ def draw(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> Data
         .withColumn("words", F.least(start + block_words, end) - F.col("first") - F.col("word"))
     )
     pieces = (
-        spread.join(taken, ["source_key", "block"], "left")
+        # the planner's estimate of taken leaves out that slots multiply, so rule out a broadcast
+        spread.join(taken.hint("merge"), ["source_key", "block"], "left")
         .groupBy("doc_id", "source_key", "size", "first")
         .agg(F.sort_array(F.collect_list(F.when(F.col("shards").isNotNull(), F.struct("word", "words", "shards")))).alias("pieces"))
         .drop("first")
