@@ -216,6 +216,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
+    """The document with the smallest doc_id of every near-duplicate group, all columns as they are.
+
+    Of rows that share a doc_id one stays; rows without a doc_id all stay.
+    """
+    found = near_duplicates(docs.select("doc_id", "text"), shingle_words, threshold)
+    repeats = found.where(~F.col("kept")).select("doc_id").distinct()
+    known = docs.where("doc_id IS NOT NULL").join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return known.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, similarity of 85 percent or more."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text"), 3, 85)

@@ -261,6 +261,19 @@ def score(docs: DataFrame, model: Field) -> DataFrame:
     )
 
 
+def without_toxic(docs: DataFrame, model: Field, limit: float = FLAG_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``limit``, all columns as they are."""
+    column = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(column)):
+                total, _, _ = model.expectations(model.chains(block), len(block))
+                yield batch.slice(block.first, len(block)).filter(pa.array(-np.expm1(-total) < limit))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is set aside to test the scores on."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
