@@ -20,22 +20,25 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailpipe.llm.words import blocks, windows
+from tailpipe.llm.words import blocks, mix, windows
 from tailpipe.sources.workdir import shared_dir
 
 LENGTH = 50
 ANCHOR = 20
 #: Text of one chunk of documents, and text whose names one task sorts.
-CHUNK_BYTES, RANGE_BYTES = 4 << 20, 8 << 20
+CHUNK_BYTES, RANGE_BYTES = 4 << 20, 2 << 20
 #: Never part of UTF-8; stands between documents so that no string crosses them.
 GAP = 0xFF
-_LOW = np.uint64(16)
+#: Positions handled at once.
+PIECE = 1 << 15
+_LOW, _PLACE = np.uint64(16), np.uint64(0xFFFFF)
 
 
 def _joined(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -48,27 +51,51 @@ def _joined(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarra
     return data, starts
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and names of the anchors of all strings of ``length`` bytes without a gap."""
-    if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    names = windows(data.astype(np.uint64), ANCHOR)
-    width = length - ANCHOR + 1
-    # the low bits hold the position, so that the first of equal names wins
-    least = (names & ~np.uint64((1 << 28) - 1)) | np.arange(len(names), dtype=np.uint64)
-    size = 1
-    while size * 2 <= width:
-        least = np.minimum(least[:-size], least[size:])
+@dataclass
+class Anchors:
+    position: np.ndarray
+    names: np.ndarray
+    around: np.ndarray  # a name for all that the strings containing the anchor can cover
+
+
+def anchors(data: np.ndarray, length: int) -> Anchors:
+    """The anchors of all strings of ``length`` bytes without a gap; ``data`` begins and ends with ``length`` gap bytes.
+
+    Works on parts that fit a core's cache.  Parts overlap, so each string lies in one of them.
+    """
+    found: list[Anchors] = []
+    reach, span, width = length - ANCHOR, 2 * length - ANCHOR, length - ANCHOR + 1
+    for begin in range(reach, max(len(data) - length - reach, reach + 1), PIECE):
+        part = data[begin - reach : begin + PIECE + span]
+        if len(part) < span + width:
+            part = np.append(part, np.full(span + width - len(part), GAP, np.uint8))
+        every = windows(part.astype(np.uint64), ANCHOR)
+        around = _longer(every, ANCHOR, span)
+        names = every[reach : reach + PIECE + width - 1]
+        # the low bits hold the position, so that the first of equal names wins
+        least = (names & ~_PLACE) | np.arange(len(names), dtype=np.uint64)
+        size = 1
+        while size * 2 <= width:
+            least = np.minimum(least[:-size], least[size:])
+            size *= 2
+        if size < width:
+            least = np.minimum(least[: len(names) - width + 1], least[width - size :])
+        gaps = np.concatenate([[0], np.cumsum(part[reach:] == GAP)])
+        whole = gaps[length : length + len(least)] == gaps[: len(gaps) - length][: len(least)]
+        chosen = np.zeros(len(names), bool)
+        chosen[(least[: len(whole)][whole] & _PLACE).astype(np.int64)] = True
+        position = np.flatnonzero(chosen)
+        found.append(Anchors(position + begin, names[position], around[position]))
+    position, first = np.unique(np.concatenate([a.position for a in found]), return_index=True)
+    return Anchors(position, np.concatenate([a.names for a in found])[first], np.concatenate([a.around for a in found])[first])
+
+
+def _longer(names: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Names of ``length`` bytes from those of ``size`` bytes."""
+    while size * 2 <= length:
+        names = mix(names[:-size], names[size:])
         size *= 2
-    if size < width:
-        least = np.minimum(least[: len(names) - width + 1], least[width - size :])
-    gaps = np.concatenate([[0], np.cumsum(data == GAP)])
-    whole = gaps[length:] == gaps[:-length]
-    position = (least[whole] & np.uint64((1 << 28) - 1)).astype(np.int64)
-    chosen = np.zeros(len(names), bool)
-    chosen[position] = True
-    position = np.flatnonzero(chosen)
-    return position, names[position]
+    return mix(names[: len(names) - length + size], names[length - size :]) if size < length else names
 
 
 def _ranges(names: np.ndarray, count: int) -> np.ndarray:
@@ -94,9 +121,9 @@ def _anchor_names(docs: DataFrame, length: int, chunks: int, ranges: int) -> Dat
             for block in blocks(batch.column(1), 1 << 20):
                 texts = [block.data[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:])]
                 data, starts = _joined(texts, length)
-                position, names = anchors(data, length)
-                owner = np.searchsorted(starts, position, "right") - 1 + block.first
-                found.append((names & ~np.uint64(0xFFFF)) | chunk[owner])
+                these = anchors(data, length)
+                owner = np.searchsorted(starts, these.position, "right") - 1 + block.first
+                found.append((these.names & ~np.uint64(0xFFFF)) | chunk[owner])
             packed = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
             rows = list(_cuts(_ranges(packed, ranges)))
             yield pa.RecordBatch.from_arrays(
@@ -141,37 +168,20 @@ class Chunk:
         ]
         self.data, self.starts = _joined(self.texts, length)
         self.length, self.reach = length, length - ANCHOR
-        self.position, self.names = self._pieces(length)
-        self.owner = self.ids[np.searchsorted(self.starts, self.position, "right") - 1] if len(self.ids) else self.ids
-
-    def _pieces(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        found, step = [], 1 << 20
-        for begin in range(0, len(self.data), step):
-            # overlapping parts find the same anchors, as each window lies in one of them
-            position, names = anchors(self.data[begin : begin + step + length - 1], length)
-            found.append((position + begin, names))
-        position, at = np.unique(np.concatenate([p for p, _ in found]), return_index=True)
-        return position, np.concatenate([n for _, n in found])[at]
-
-    def around(self, which: np.ndarray) -> np.ndarray:
-        """One row of bytes for each anchor: all that strings containing it can cover."""
-        return self.data[self.position[which, None] + np.arange(-self.reach, self.length)]
+        self.anchors = anchors(self.data, length)
+        self.owner = self.ids[np.searchsorted(self.starts, self.anchors.position, "right") - 1]
 
-    def contexts(self, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A name for the bytes around each anchor in ``alive``, and whether an earlier document here has the same."""
-        names = np.empty(len(alive), np.uint64)
-        for begin in range(0, len(alive), 16_384):
-            rows = self.around(alive[begin : begin + 16_384])
-            names[begin : begin + 16_384] = _row_windows(rows, rows.shape[1])[:, 0]
-        _, first, at = np.unique(names, return_index=True, return_inverse=True)
-        return names, self.owner[alive[first]][at] < self.owner[alive]
+    def text_around(self, which: np.ndarray) -> np.ndarray:
+        """One row of bytes for each anchor: all that strings containing it can cover."""
+        return self.data[self.anchors.position[which, None] + np.arange(-self.reach, self.length)]
 
 
 def _row_windows(rows: np.ndarray, length: int) -> np.ndarray:
-    names = windows(rows.astype(np.uint64).ravel(), length)
-    full = np.zeros(rows.size, np.uint64)
-    full[: len(names)] = names
-    return full.reshape(rows.shape)[:, : rows.shape[1] - length + 1]
+    """Names of the strings of ``length`` bytes within each row."""
+    names = np.zeros(rows.size, np.uint64)
+    found = windows(rows.astype(np.uint64).ravel(), length)
+    names[: len(found)] = found
+    return names.reshape(rows.shape)[:, : rows.shape[1] - length + 1].copy()
 
 
 def _surroundings(docs: DataFrame, repeated: DataFrame, length: int, ranges: int) -> DataFrame:
@@ -182,17 +192,17 @@ def _surroundings(docs: DataFrame, repeated: DataFrame, length: int, ranges: int
         if left.num_rows and right.num_rows:
             chunk = Chunk(left, length)
             known = np.sort(np.frombuffer(b"".join(right["names"].to_pylist()), np.uint64))
-            names = chunk.names >> _LOW
+            names = chunk.anchors.names >> _LOW
             at = np.minimum(np.searchsorted(known, names), len(known) - 1)
             alive = np.flatnonzero(known[at] == names)
-            context, _ = chunk.contexts(alive)
-            context, first = np.unique(context, return_index=True)
+            # anchors come in the order of documents, so the first of equal surroundings is the earliest
+            context, first = np.unique(chunk.anchors.around[alive], return_index=True)
             which = alive[first]
-            part = _ranges(chunk.names[which], ranges)
+            part = _ranges(chunk.anchors.names[which], ranges)
             order = np.argsort(part, kind="stable")
             for value, a, b in _cuts(part[order]):
                 own = order[a:b]
-                text = chunk.around(which[own]).tobytes()
+                text = chunk.text_around(which[own]).tobytes()
                 packed = pa.compress(text, codec="zstd", asbytes=True)
                 rows.append((left["chunk"][0].as_py(), value, context[own].tobytes(), chunk.owner[which[own]].tobytes(), packed))
         kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
@@ -216,9 +226,9 @@ def _repeats(surroundings: DataFrame, length: int) -> DataFrame:
         for own, packed in zip(table["owners"].to_pylist(), table["text"].to_pylist()):
             ids = np.frombuffer(own, np.int64)
             text = np.frombuffer(pa.decompress(packed, len(ids) * span, "zstd"), np.uint8).reshape(-1, span)
-            for begin in range(0, len(ids), 16_384):
-                rows = text[begin : begin + 16_384]
-                part = _row_windows(rows, length).copy()
+            for begin in range(0, len(ids), 1_024):
+                rows = text[begin : begin + 1_024]
+                part = _row_windows(rows, length)
                 # a string over a gap belongs to no document; the anchor never holds a gap
                 gap = rows == GAP
                 before = np.where(gap[:, :reach].any(1), reach - np.argmax(gap[:, :reach][:, ::-1], 1), 0)
@@ -230,7 +240,7 @@ def _repeats(surroundings: DataFrame, length: int) -> DataFrame:
             sizes.append(len(ids))
         owner = np.concatenate(owners)
         flat = np.concatenate(names).ravel()
-        order = np.argsort(flat, kind="stable")
+        order = np.argsort(flat)
         ordered = flat[order]
         new = np.append(True, ordered[1:] != ordered[:-1])
         who = owner[order // width]
@@ -257,9 +267,10 @@ def _kept(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
         if not left.num_rows:
             return pa.table([pa.array([], k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())], names)
         chunk = Chunk(left, length)
-        every = np.arange(len(chunk.position))
-        context, earlier = chunk.contexts(every)
-        bits = np.zeros((len(every), width), bool)
+        context, position = chunk.anchors.around, chunk.anchors.position
+        _, first, at = np.unique(context, return_index=True, return_inverse=True)
+        earlier = chunk.owner[first][at] < chunk.owner
+        bits = np.zeros((len(context), width), bool)
         if right.num_rows:
             known = np.frombuffer(b"".join(right["contexts"].to_pylist()), np.uint64)
             marks = np.frombuffer(b"".join(right["bits"].to_pylist()), np.uint8).reshape(len(known), -1)
@@ -269,7 +280,7 @@ def _kept(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
             bits[hit] = np.unpackbits(marks[order[at[hit]]], axis=1)[:, :width].astype(bool)
         bits[earlier] = True
         row, offset = np.nonzero(bits)
-        begin = np.unique(chunk.position[row] - chunk.length + ANCHOR + offset)
+        begin = np.unique(position[row] - chunk.length + ANCHOR + offset)
         change = np.zeros(len(chunk.data) + length + 1, np.int32)
         change[begin] += 1
         change[begin + length] -= 1

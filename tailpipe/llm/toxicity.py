@@ -28,7 +28,7 @@ SAMPLE_DOCUMENTS = 4_096
 BEGINNINGS = range(3, 15)
 #: A feature must be commoner in toxic documents by so many standard errors; at most so many are kept.
 LEAST_DEVIATIONS, MOST_FEATURES = 4.0, 4_096
-STEPS, RATE, PENALTY = 300, 0.1, 2e-4
+STEPS, RATE, PENALTY = 100, 0.3, 2e-4
 FLAG_SCORE = 0.7
 
 
