@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, ranges_of, repeated_names, runs
 from tailpipe.llm.words import blocks, mix, windows
 from tailpipe.sources.workdir import shared_dir
 
@@ -38,7 +39,7 @@ CHUNK_BYTES, RANGE_BYTES = 4 << 20, 2 << 20
 GAP = 0xFF
 #: Positions handled at once.
 PIECE = 1 << 15
-_LOW, _PLACE = np.uint64(16), np.uint64(0xFFFFF)
+_PLACE = np.uint64(0xFFFFF)
 
 
 def _joined(texts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,19 +99,6 @@ def _longer(names: np.ndarray, size: int, length: int) -> np.ndarray:
     return mix(names[: len(names) - length + size], names[length - size :]) if size < length else names
 
 
-def _ranges(names: np.ndarray, count: int) -> np.ndarray:
-    """The range, out of ``count`` even ones, that each name falls into."""
-    return ((names >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-
-
-def _cuts(sorted_parts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(value, begin, end) of every run of equal values."""
-    at = np.concatenate([[0], np.flatnonzero(np.diff(sorted_parts)) + 1, [len(sorted_parts)]])
-    for begin, end in zip(at[:-1].tolist(), at[1:].tolist()):
-        if end > begin:
-            yield int(sorted_parts[begin]), begin, end
-
-
 def _anchor_names(docs: DataFrame, length: int, chunks: int, ranges: int) -> DataFrame:
     """Names of all anchors with their chunks in the low bits, by range."""
 
@@ -123,9 +111,9 @@ def _anchor_names(docs: DataFrame, length: int, chunks: int, ranges: int) -> Dat
                 data, starts = _joined(texts, length)
                 these = anchors(data, length)
                 owner = np.searchsorted(starts, these.position, "right") - 1 + block.first
-                found.append((these.names & ~np.uint64(0xFFFF)) | chunk[owner])
+                found.append((these.names & ~CHUNK_MASK) | chunk[owner])
             packed = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-            rows = list(_cuts(_ranges(packed, ranges)))
+            rows = list(runs(ranges_of(packed, ranges)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r for r, _, _ in rows], pa.int32()), pa.array([packed[a:b].tobytes() for _, a, b in rows], pa.binary())],
                 ["range", "names"],
@@ -134,27 +122,6 @@ def _anchor_names(docs: DataFrame, length: int, chunks: int, ranges: int) -> Dat
     return docs.select("chunk", "text").mapInArrow(run, "range int, names binary")
 
 
-def _repeated_names(names: DataFrame) -> DataFrame:
-    """For every chunk, its anchor names that occur more than once anywhere."""
-
-    def run(table: pa.Table) -> pa.Table:
-        packed = np.sort(np.frombuffer(b"".join(table["names"].to_pylist()), np.uint64))
-        name = packed >> _LOW
-        same = name[1:] == name[:-1]
-        packed = np.unique(packed[np.append(same, False) | np.append(False, same)])
-        chunk = packed & np.uint64(0xFFFF)
-        order = np.argsort(chunk, kind="stable")
-        packed, rows = packed[order] >> _LOW, list(_cuts(chunk[order]))
-        return pa.table(
-            {
-                "chunk": pa.array([c for c, _, _ in rows], pa.int32()),
-                "names": pa.array([packed[a:b].tobytes() for _, a, b in rows], pa.binary()),
-            }
-        )
-
-    return names.groupBy("range").applyInArrow(run, "chunk int, names binary")
-
-
 class Chunk:
     """The documents of one chunk in order of their ids, with their anchors and the text around each."""
 
@@ -192,15 +159,15 @@ def _surroundings(docs: DataFrame, repeated: DataFrame, length: int, ranges: int
         if left.num_rows and right.num_rows:
             chunk = Chunk(left, length)
             known = np.sort(np.frombuffer(b"".join(right["names"].to_pylist()), np.uint64))
-            names = chunk.anchors.names >> _LOW
+            names = chunk.anchors.names >> CHUNK_BITS
             at = np.minimum(np.searchsorted(known, names), len(known) - 1)
             alive = np.flatnonzero(known[at] == names)
             # anchors come in the order of documents, so the first of equal surroundings is the earliest
             context, first = np.unique(chunk.anchors.around[alive], return_index=True)
             which = alive[first]
-            part = _ranges(chunk.anchors.names[which], ranges)
+            part = ranges_of(chunk.anchors.names[which], ranges)
             order = np.argsort(part, kind="stable")
-            for value, a, b in _cuts(part[order]):
+            for value, a, b in runs(part[order]):
                 own = order[a:b]
                 text = chunk.text_around(which[own]).tobytes()
                 packed = pa.compress(text, codec="zstd", asbytes=True)
@@ -318,9 +285,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared_dir(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, ranges = min(1 + size // CHUNK_BYTES, 1 << 16), 1 + size // RANGE_BYTES
+    chunks, ranges = min(1 + size // CHUNK_BYTES, 1 << int(CHUNK_BITS)), 1 + size // RANGE_BYTES
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int"))
-    repeated = _repeated_names(_anchor_names(docs, length, chunks, ranges))
+    repeated = repeated_names(_anchor_names(docs, length, chunks, ranges))
     return _kept(docs, _repeats(_surroundings(docs, repeated, length, ranges), length), length)
 
 
