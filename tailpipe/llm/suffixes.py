@@ -33,8 +33,10 @@ from tailpipe.sources.workdir import shared_dir
 
 LENGTH = 50
 ANCHOR = 20
-#: Text of one chunk of documents, and text whose names one task sorts.
-CHUNK_BYTES, RANGE_BYTES = 4 << 20, 2 << 20
+#: Text of one chunk of documents, and text whose names are sorted at once.
+CHUNK_BYTES, RANGE_BYTES = 3 << 20, 3 << 20
+#: Text whose anchors are packed together.
+BATCH_BYTES = 6 << 20
 #: Never part of UTF-8; stands between documents so that no string crosses them.
 GAP = 0xFF
 #: Positions handled at once.
@@ -105,19 +107,17 @@ def _anchor_names(docs: DataFrame, length: int, chunks: int, ranges: int) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chunk = batch.column(0).to_numpy().astype(np.uint64)
-            found = []
-            for block in blocks(batch.column(1), 1 << 20):
+            for block in blocks(batch.column(1), BATCH_BYTES):
                 texts = [block.data[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:])]
                 data, starts = _joined(texts, length)
-                these = anchors(data, length)
-                owner = np.searchsorted(starts, these.position, "right") - 1 + block.first
-                found.append((these.names & ~CHUNK_MASK) | chunk[owner])
-            packed = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-            rows = list(runs(ranges_of(packed, ranges)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r for r, _, _ in rows], pa.int32()), pa.array([packed[a:b].tobytes() for _, a, b in rows], pa.binary())],
-                ["range", "names"],
-            )
+                found = anchors(data, length)
+                owner = np.searchsorted(starts, found.position, "right") - 1 + block.first
+                packed = np.sort((found.names & ~CHUNK_MASK) | chunk[owner])
+                rows = list(runs(ranges_of(packed, ranges)))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r for r, _, _ in rows], pa.int32()), pa.array([packed[a:b].tobytes() for _, a, b in rows], pa.binary())],
+                    ["range", "names"],
+                )
 
     return docs.select("chunk", "text").mapInArrow(run, "range int, names binary")
 
@@ -246,17 +246,15 @@ def _kept(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
             hit = np.flatnonzero(known[order][at] == context)
             bits[hit] = np.unpackbits(marks[order[at[hit]]], axis=1)[:, :width].astype(bool)
         bits[earlier] = True
-        row, offset = np.nonzero(bits)
-        begin = np.unique(position[row] - chunk.length + ANCHOR + offset)
-        change = np.zeros(len(chunk.data) + length + 1, np.int32)
-        change[begin] += 1
-        change[begin + length] -= 1
+        begins = np.zeros(len(chunk.data), bool)
+        for offset in range(width):
+            begins[position[bits[:, offset]] - chunk.reach + offset] = True
         # surroundings shared as a whole may hold gaps; strings over a gap are no strings
-        gaps = np.concatenate([[0], np.cumsum(chunk.data == GAP)])
-        over = begin[gaps[np.minimum(begin + length, len(chunk.data))] != gaps[begin]]
-        change[over] -= 1
-        change[over + length] += 1
-        gone = np.cumsum(change) > 0
+        gaps = np.cumsum(chunk.data == GAP, dtype=np.int32)
+        begins[1 : -length + 1] &= gaps[length:] == gaps[:-length]
+        gone = np.cumsum(begins, dtype=np.int32)
+        gone[length:] -= gone[:-length].copy()
+        gone = gone > 0
         rows = []
         for doc_id, text, start in zip(chunk.ids.tolist(), chunk.texts, chunk.starts):
             own = gone[start : start + len(text)]
