@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, ranges_of, repeated_names, runs
+from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, SCRAMBLE, ranges_of, repeated_names, runs
 from tailpipe.llm.words import Texts, Words, blocks, inside, windows, words
 from tailpipe.sources.workdir import shared_dir
 
@@ -34,7 +34,7 @@ def landmarks(w: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     if count <= 0:
         return names, np.zeros(0, np.int64), np.zeros(0, np.int64)
     # the low bits hold the place, so that the first of equal names wins
-    least = (names & ~_PLACE) | np.arange(len(names), dtype=np.uint64)
+    least = (names * SCRAMBLE & ~_PLACE) | np.arange(len(names), dtype=np.uint64)
     width, size = length - LANDMARK_WORDS + 1, 1
     while size * 2 <= width:
         least = np.minimum(least[:-size], least[size:])

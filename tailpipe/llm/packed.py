@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 #: Low bits of a packed name that hold the number of its chunk.
 CHUNK_BITS = np.uint64(16)
 CHUNK_MASK = np.uint64(0xFFFF)
+#: Multiplying by it gives an order unrelated to the names, so that names chosen as least in it still fill all ranges evenly.
+SCRAMBLE = np.uint64(0xD6E8FEB86659FD93)
 
 
 def ranges_of(names: np.ndarray, count: int) -> np.ndarray:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, ranges_of, repeated_names, runs
+from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, SCRAMBLE, ranges_of, repeated_names, runs
 from tailpipe.llm.words import blocks, mix, windows
 from tailpipe.sources.workdir import shared_dir
 
@@ -76,7 +76,7 @@ def anchors(data: np.ndarray, length: int) -> Anchors:
         around = _longer(every, ANCHOR, span)
         names = every[reach : reach + PIECE + width - 1]
         # the low bits hold the position, so that the first of equal names wins
-        least = (names & ~_PLACE) | np.arange(len(names), dtype=np.uint64)
+        least = (names * SCRAMBLE & ~_PLACE) | np.arange(len(names), dtype=np.uint64)
         size = 1
         while size * 2 <= width:
             least = np.minimum(least[:-size], least[size:])
