@@ -37,11 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with their token ids, and as text what those ids decode to."""
-    ranks = bpe.read_ranks()
-    ids = bpe.encode(docs, ranks).withColumn("text", F.col("token_ids"))
-    decoded = bpe.decode(ids, ranks, ids="text", into="decoded")
+    tokens = bpe.encode_and_decode(docs, bpe.read_ranks())
     n_tokens = (F.octet_length("token_ids") / 4).cast("long")
-    return decoded.withColumn("text", F.col("decoded").cast("string")).withColumn("n_tokens", n_tokens).drop("decoded")
+    return tokens.withColumn("text", F.col("decoded").cast("string")).withColumn("n_tokens", n_tokens).drop("decoded")
 
 
 STAGES = [

@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEAF_CHARS = 8192
 WINDOW_CHARS = 64
 #: Rows in each batch handed back to Spark; with whole texts inside, batches must stay small.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 class Codec:
@@ -104,22 +104,22 @@ def read_ranks(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tikto
         return file.read()
 
 
-def _mapped(df: DataFrame, column: str, into: str, one) -> DataFrame:
-    """``df`` with ``column`` replaced by the binary column ``into``, ``one`` applied to each value."""
-    others = [c for c in df.columns if c not in (column, into)]
-    schema = StructType([*(df.schema[c] for c in others), StructField(into, BinaryType())])
+def _mapped(df: DataFrame, column: str, into: list[str], one) -> DataFrame:
+    """``df`` with ``column`` replaced by the binary columns ``into``, which ``one`` makes of each value."""
+    others = [c for c in df.columns if c not in (column, *into)]
+    schema = StructType([*(df.schema[c] for c in others), *(StructField(c, BinaryType()) for c in into)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, values = batch.select(others), batch.column(column)
-            made: list[bytes] = []
+            made: list[tuple[bytes, ...]] = []
             size = since = 0
             for i in range(len(values)):
                 made.append(one(values[i].as_py()))
-                size += len(made[-1])
+                size += sum(map(len, made[-1]))
                 if size >= BATCH_BYTES or i + 1 == len(values):
                     part = kept.slice(since, len(made))
-                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(made, pa.binary())], [*others, into])
+                    yield pa.RecordBatch.from_arrays([*part.columns, *(pa.array(c, pa.binary()) for c in zip(*made))], [*others, *into])
                     made, size, since = [], 0, i + 1
 
     return df.select(*others, column).mapInArrow(run, schema)
@@ -131,22 +131,31 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", into: str = "token
     Null and empty texts get no ids.  Every row is kept, repeated ones too; other
     columns pass through, except one already named ``into``, which is replaced.
     """
-    return _mapped(docs, text, into, lambda value: _codec(ranks).encode(value or "").tobytes())
+    return _mapped(docs, text, [into], lambda value: (_codec(ranks).encode(value or "").tobytes(),))
 
 
 def decode(docs: DataFrame, ranks: bytes, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
     """Replaces the ``ids`` column of :func:`encode` by ``into``: the bytes of the text; null ids give none."""
-    return _mapped(docs, ids, into, lambda value: _codec(ranks).decode(np.frombuffer(value or b"", "<u4")))
+    return _mapped(docs, ids, [into], lambda value: (_codec(ranks).decode(np.frombuffer(value or b"", "<u4")),))
+
+
+def encode_and_decode(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
+    """As :func:`encode` and then :func:`decode`, with both token_ids and decoded, in one pass and one Python worker a task."""
+
+    def both(value: str | None) -> tuple[bytes, bytes]:
+        ids = _codec(ranks).encode(value or "")
+        return ids.tobytes(), _codec(ranks).decode(ids)
+
+    return _mapped(docs, text, ["token_ids", "decoded"], both)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     ranks = read_ranks()
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    ids = encode(docs, ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return decode(ids, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
