@@ -71,6 +71,22 @@ def test_rerun_changes_nothing(spark, landing, scratch):
     assert sorted(map(tuple, raw_store.read_raw(spark, root).collect()), key=repr) == before
 
 
+def test_rerun_needs_no_files_of_committed_months(spark, landing, scratch):
+    root, archive = f"{scratch}/raw", f"{scratch}/emptied"
+    raw_store.load_months(spark, landing, root, ("yellow",), "2024-01", "2024-02")
+    fs.mkdirs(spark, archive)
+    assert raw_store.load_months(spark, archive, root, ("yellow",), "2024-01", "2024-02") == []
+    with pytest.raises(MissingMonthFilesError, match="yellow_tripdata_2024-03"):
+        raw_store.load_months(spark, archive, root, ("yellow",), "2024-01", "2024-03")
+
+
+def test_factor_csv_keeps_quotes_commas_and_spaces(spark, tmp_path):
+    path = tmp_path / "factors.csv"
+    path.write_text('vehicle_type,fuel_type,co2_grams_per_mile\n"say ""hi"", x",gas,5\n" yellow_taxi ",gas,7\n')
+    rows = {tuple(r) for r in load_factor_table(spark, str(path), str(tmp_path / "table")).collect()}
+    assert rows == {('say "hi", x', "gas", 5), (" yellow_taxi ", "gas", 7)}
+
+
 def test_missing_month_names_the_file(spark, landing, scratch):
     with pytest.raises(MissingMonthFilesError, match="yellow_tripdata_2024-05.parquet"):
         raw_store.load_months(spark, landing, f"{scratch}/raw", ("yellow",), "2024-01", "2024-05")
