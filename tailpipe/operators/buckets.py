@@ -1,10 +1,9 @@
 """Group statistics of CO2 and the reports built on them.
 
-Bucket statistics for several calendar grains come from one aggregation:
-each trip is unpivoted into one (grain, bucket) pair per grain inside the scan
-stage, and the partial aggregation collapses those pairs to a few hundred keys
-per task before the shuffle.  Everything after that works on a handful of rows
-per fleet.
+Bucket statistics for several calendar grains come from one aggregation by all
+grains together, which leaves a few thousand partial sums per fleet; only those
+are unpivoted into (grain, bucket) pairs and added up.  The sums are decimals, so
+they are the same in any row order and equal means compare as equal.
 """
 
 from __future__ import annotations
@@ -41,12 +40,34 @@ def bucket_stats(
     grains: Mapping[str, str] = CALENDAR_GRAINS,
     co2: str = "trip_co2_kgs",
 ) -> DataFrame:
-    """``(*by, grain, bucket, n_trips, total_co2, avg_co2)`` for every grain at once."""
+    """``(*by, grain, bucket, n_trips, total_co2, avg_co2)`` for every grain at once.
+
+    CO2 values are added to 12 decimals.  A bucket holding a value that no decimal
+    can state (NaN, infinite) gets the floating-point sum and mean instead.
+    """
+    value, exact = F.col(co2), F.col(co2).try_cast("decimal(28,12)")
+    together = df.groupBy(*by, *grains.values()).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count(value).alias("_values"),
+        F.sum(exact).alias("_exact"),
+        F.sum(F.when(exact.isNull(), value)).alias("_other"),
+    )
     pairs = F.array(
         *[F.struct(F.lit(g).alias("grain"), F.col(c).cast("bigint").alias("bucket")) for g, c in grains.items()]
     )
-    exploded = df.select(*by, F.col(co2).alias("_co2"), F.inline(pairs))
-    return co2_stats(exploded, [*by, "grain", "bucket"], "_co2")
+    sums = (
+        together.select(*by, "_rows", "_values", "_exact", "_other", F.inline(pairs))
+        .groupBy(*by, "grain", "bucket")
+        .agg(*[F.sum(c).alias(c) for c in ("_rows", "_values", "_exact", "_other")])
+    )
+    values = F.when(F.col("_values") > 0, F.col("_values"))
+    total = F.col("_exact").cast("double")
+    mixed = F.coalesce(total, F.lit(0.0)) + F.col("_other")
+    return sums.select(
+        *by, "grain", "bucket", F.col("_rows").alias("n_trips"),
+        F.coalesce(mixed, total).alias("total_co2"),
+        F.coalesce(mixed / values, (F.col("_exact") / values).cast("double")).alias("avg_co2"),
+    )
 
 
 def bucket_label(grain: Column, bucket: Column) -> Column:

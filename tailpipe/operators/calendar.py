@@ -24,6 +24,12 @@ def fleet_frame(spark: SparkSession, fleets: Sequence[str]) -> DataFrame:
     return spark.range(1).select(fleet_column(fleets))
 
 
+def for_every_fleet(counts: DataFrame, fleets: Sequence[str]) -> DataFrame:
+    """``counts``, one row per fleet, with a row for each requested fleet: its numbers
+    are 0 where ``counts`` has no such fleet."""
+    return fleet_frame(counts.sparkSession, fleets).join(counts, "fleet", "left").na.fill(0)
+
+
 def month_grid(spark: SparkSession, first_year: int, last_year: int, fleets: Sequence[str] | None = None) -> DataFrame:
     """``(fleet?, pickup_year, month_of_year)`` for every month of the span."""
     n = (last_year - first_year + 1) * 12

@@ -1,28 +1,14 @@
 """Exact quantiles per group without gathering a group into one task.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-buffer, and a fleet is a group of billions of trips.  This operator finds the
-exact order statistics in three steps, each distributed:
-
-1. Count each distinct value per group (a partial aggregation, so a value held
-   by a third of the rows becomes one row per task before the shuffle).
-2. Cut each group's distinct values into ``buckets`` ranges at approximate
-   quantile bounds.  The bounds are a fixed-size sketch per group; they are
-   collected once, so every later step sees the same cuts.  Bucket sizes are
-   summed (at most ``buckets`` rows per group) and a running total over them
-   tells which bucket holds each wanted rank.
-3. Only those buckets are ordered value by value to read off the exact values
-   at the wanted ranks.  A bucket holds about 1/``buckets`` of the group's
-   distinct values.
+buffer, and a fleet is a group of billions of trips.  Here the distinct values are
+counted, so a value held by a third of the rows becomes one row per task before the
+shuffle, and Spark deals them in order over tasks of even size.  The totals of those
+ranges tell which of them hold the wanted ranks, and only these are ordered value by
+value.  The ranges follow the session's shuffle settings, as any sort's do.
 
 The q-quantile of n values is the value at zero-based position (n - 1) * q,
 interpolated linearly between neighbours; NaN sorts above every number.
-
-The per-group value counts are checkpointed to the session's shared folder, so
-the input is read once.  The operator then counts distinct values per group.  When no group has more
-than ``in_memory_limit`` of them, Spark's exact ``percentile`` is used
-directly: its per-group buffer holds one entry per distinct value, so that
-count is a proven bound on its memory.  Otherwise the three steps above run.
 """
 
 from __future__ import annotations
@@ -31,122 +17,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tailpipe.sources.workdir import shared_dir
 
 
-def _with_bucket(df: DataFrame, value: str, bounds: str, n_bounds: int, out: str) -> DataFrame:
-    """Add ``out``: how many of the sorted ``bounds`` lie below ``value``,
-    found by a binary search of log2(n_bounds) steps; NaN goes past the last
-    bucket.  Each step is its own column so the expression stays linear."""
-    step = 1
-    while step * 2 <= n_bounds:
-        step *= 2
-    df = df.withColumn(out, F.lit(0))
-    v = F.col(value)
-    while step >= 1:
-        probe = F.col(out) + step
-        below = F.coalesce(F.try_element_at(F.col(bounds), probe) < v, F.lit(False))
-        df = df.withColumn(out, F.when((probe <= n_bounds) & below, probe).otherwise(F.col(out)))
-        step //= 2
-    return df.withColumn(out, F.when(F.isnan(v), F.lit(n_bounds + 1)).otherwise(F.col(out)))
-
-
 def exact_quantiles(
     df: DataFrame,
     by: Sequence[str],
     value: str,
     quantiles: Sequence[float],
     names: Sequence[str] | None = None,
-    buckets: int = 64,
     count_name: str | None = "n_values",
-    max_broadcast_groups: int = 100_000,
-    in_memory_limit: int = 1_000_000,
 ) -> DataFrame:
     """One row per group with non-null values: ``by``, optionally the count of
     values, and one column per quantile (named ``names``)."""
-    spark = df.sparkSession
-    by = list(by)
-    names = list(names or [f"q{q}" for q in quantiles])
+    names = names or [f"q{q}" for q in quantiles]
     v = F.col(value).cast("double")
-    # The input is read once: every later step works on this checkpointed
-    # count of each distinct value, which is no larger than the input and
-    # usually far smaller.
-    shared_dir(spark)
-    hist = df.where(v.isNotNull()).groupBy(*by, v.alias("v")).agg(F.count(F.lit(1)).alias("c")).checkpoint()
-
-    widest = hist.groupBy(*by).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0]
-    if widest is None or widest <= in_memory_limit:
-        exact = hist.groupBy(*by).agg(
-            F.sum("c").alias("_n"), F.percentile("v", [float(q) for q in quantiles], F.col("c")).alias("_q")
-        )
-        cols = [F.col(c) for c in by]
-        if count_name:
-            cols.append(F.col("_n").cast("bigint").alias(count_name))
-        cols += [F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
-        return exact.select(*cols)
-
-    # Step 2: approximate cut points on the distinct non-NaN values, one sketch per group.
-    fractions = [i / buckets for i in range(1, buckets)]
-    sketch = (
-        hist.where(~F.isnan("v"))
-        .groupBy(*by)
-        .agg(F.percentile_approx("v", fractions, 4 * buckets).alias("bounds"))
-        .collect()
+    shared_dir(df.sparkSession)
+    # A group is one struct, so that null keys match each other in the joins below.
+    counts = (
+        df.where(v.isNotNull())
+        .groupBy(F.struct(*by).alias("key"), v.alias("v"))
+        .agg(F.count(F.lit(1)).alias("c"))
+        .repartitionByRange("key", "v")
+        .withColumn("range", F.spark_partition_id())
+        .checkpoint()
     )
-    bounds_schema = T.StructType(
-        [df.schema[c] for c in by] + [T.StructField("bounds", T.ArrayType(T.DoubleType()), True)]
+
+    earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy("key", "range").agg(F.sum("c").alias("held")).select(
+        "key", "range", "held",
+        F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"),
+        F.sum("held").over(Window.partitionBy("key")).alias("n"),
     )
-    bounds = spark.createDataFrame([tuple(r) for r in sketch], bounds_schema)
-    # One row per group with a non-NaN value: the group count is known here,
-    # so broadcasting this side is bounded by what was just collected.
-    if len(sketch) > max_broadcast_groups:
-        raise ValueError(f"{len(sketch)} groups exceed max_broadcast_groups={max_broadcast_groups}")
-    paired = hist.join(F.broadcast(bounds), [hist[c].eqNullSafe(bounds[c]) for c in by], "left").select(
-        *[hist[c] for c in by], "v", "c", "bounds"
+
+    positions = [(F.col("n") - 1) * F.lit(float(q)) for q in quantiles]
+    ranks = F.array_distinct(F.array(*[end(p) for p in positions for end in (F.floor, F.ceil)]))
+    wanted = ranges.withColumn("rank", F.explode(ranks)).where(
+        (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("held"))
     )
-    joined = _with_bucket(paired, "v", "bounds", buckets - 1, "b").drop("bounds")
 
-    per_bucket = joined.groupBy(*by, "b").agg(F.sum("c").alias("bc"))
-    w_groups = Window.partitionBy(*by).orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumns(
-        {
-            "before": F.coalesce(F.sum("bc").over(w_groups), F.lit(0)),
-            "n": F.sum("bc").over(Window.partitionBy(*by)),
-        }
+    in_order = Window.partitionBy("key", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = counts.join(wanted.select("key", "range").distinct(), ["key", "range"], "left_semi").withColumn(
+        "upto", F.sum("c").over(in_order)
     )
+    end = F.col("before") + F.col("upto")
+    found = running.join(wanted, ["key", "range"]).where((F.col("rank") < end) & (F.col("rank") >= end - F.col("c")))
+    # Two values per quantile and group.
+    at_rank = found.groupBy("key", "n").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
 
-    # Wanted zero-based ranks per quantile: floor and ceil of (n - 1) * q.
-    ends = []
-    for i, q in enumerate(quantiles):
-        pos = (F.col("n") - 1) * F.lit(float(q))
-        for end, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
-            ends.append(F.struct(F.lit(i).alias("qi"), F.lit(float(q)).alias("q"), F.lit(end).alias("end"),
-                                 rank.cast("bigint").alias("rank")))
-    targets = per_bucket.select(*by, "b", "bc", "before", "n", F.inline(F.array(*ends))).where(
-        (F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("bc"))
-    ).select(*by, "b", "qi", "q", "end", "rank", "n", "before")
-    # Two rows per group and quantile, and the groups were just counted.
-    if len(sketch) <= max_broadcast_groups:
-        targets = F.broadcast(targets)
+    def interpolated(position: F.Column) -> F.Column:
+        low, high = F.col("at")[F.floor(position)], F.col("at")[F.ceil(position)]
+        return F.when(low == high, low).otherwise(low + (high - low) * (position - F.floor(position)))
 
-    inside = joined.join(targets.select(*by, "b").distinct(), [*by, "b"], "left_semi")
-    w_vals = Window.partitionBy(*by, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("upto", F.sum("c").over(w_vals))
-    picked = ranked.join(targets, [*by, "b"]).where(
-        (F.col("before") + F.col("upto") > F.col("rank")) & (F.col("before") + F.col("upto") - F.col("c") <= F.col("rank"))
-    )
-    ends = picked.groupBy(*by, "qi", "q", "n").pivot("end", ["lo", "hi"]).agg(F.first("v"))
-    pos = (F.col("n") - 1) * F.col("q")
-    frac = pos - F.floor(pos)
-    interp = F.when((frac == 0) | (F.col("lo") == F.col("hi")), F.col("lo")).otherwise(
-        F.col("lo") + (F.col("hi") - F.col("lo")) * frac
-    )
-    per_q = ends.select(*by, "n", "qi", interp.alias("x"))
-    out = per_q.groupBy(*by, "n").pivot("qi", list(range(len(quantiles)))).agg(F.first("x"))
-    cols = [F.col(c) for c in by]
-    if count_name:
-        cols.append(F.col("n").cast("bigint").alias(count_name))
-    cols += [F.col(str(i)).alias(nm) for i, nm in enumerate(names)]
-    return out.select(*cols)
+    count = [F.col("n").cast("bigint").alias(count_name)] if count_name else []
+    return at_rank.select("key.*", *count, *[interpolated(p).alias(name) for p, name in zip(positions, names)])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tailpipe.functions.rules import default_rules
 from tailpipe.functions.trip import month_of_year, pickup_year
-from tailpipe.operators.calendar import fleet_frame
+from tailpipe.operators.calendar import fleet_frame, for_every_fleet
 from tailpipe.operators.cleaning import (
     clean,
     dedupe_rows,
@@ -91,9 +91,16 @@ def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def rule_violation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw rows breaking each rule, per fleet and rule (8 rows)."""
-    return violation_counts(raw_trips(spark, tables_dir)).select(
-        "fleet", "rule", F.col("violations").cast("bigint")
+    """Raw rows breaking each rule, per fleet and rule (8 rows, an empty fleet's zeros included)."""
+    return with_every_rule(violation_counts(raw_trips(spark, tables_dir)))
+
+
+def with_every_rule(counts: DataFrame, fleets: Sequence[str] = DEFAULT_FLEETS) -> DataFrame:
+    """Violation counts with a row for every fleet and rule, 0 where nothing was counted."""
+    rules = F.explode(F.array(*[F.lit(r.name) for r in default_rules()])).alias("rule")
+    grid = fleet_frame(counts.sparkSession, fleets).select("fleet", rules)
+    return grid.join(counts, ["fleet", "rule"], "left").select(
+        "fleet", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
     )
 
 
@@ -154,7 +161,7 @@ def clean_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit of cleaning per fleet; raises :class:`CleaningAuditError` when a
     clean row still breaks a rule.  Key duplicates are information only."""
     raw = raw_trips(spark, tables_dir)
-    audit = audit_clean(raw, clean(raw))
+    audit = for_every_fleet(audit_clean(raw, clean(raw)), DEFAULT_FLEETS)
     rows = audit.collect()
     rule_names = [r.name for r in default_rules()]
     broken = [(r.fleet, n, r[n]) for r in rows for n in rule_names if r[n]]

@@ -113,7 +113,7 @@ def cross_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         raw.groupBy(*content)
         .agg(F.min(name).alias("first_file"), F.max(name).alias("last_file"),
-             F.count_distinct(name).alias("n_files"), F.count(F.lit(1)).alias("n_rows"))
+             F.size(F.collect_set(name)).alias("n_files"), F.count(F.lit(1)).alias("n_rows"))
         .where(F.col("first_file") != F.col("last_file"))
         .select("fleet", "pickup_ts", "dropoff_ts", "trip_distance", "total_amount", "first_file", "last_file",
                 F.col("n_files").cast("bigint"), F.col("n_rows").cast("bigint"))

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tailpipe.functions.rules import default_rules
 from tailpipe.functions.trip import duration_seconds
+from tailpipe.operators.calendar import for_every_fleet
 from tailpipe.operators.cleaning import clean
 from tailpipe.operators.enrich import with_factor
 from tailpipe.plans.cleaning import key_counts, reconcile
 from tailpipe.plans.common import clean_trip_rows, raw_trips, with_trip_stages
+from tailpipe.schema import DEFAULT_FLEETS
 from tailpipe.sources.tables import read_factors
 
 
@@ -53,16 +55,17 @@ def lookup_emission_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows before and after cleaning and rows removed, per fleet."""
     raw = raw_trips(spark, tables_dir)
-    return reconcile(raw, clean(raw))
+    return for_every_fleet(reconcile(raw, clean(raw)), DEFAULT_FLEETS)
 
 
 def duplicate_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean rows per fleet beyond the first of each trip key (nulls equal)."""
-    return (
+    per_fleet = (
         key_counts(clean_trip_rows(spark, tables_dir))
         .groupBy("fleet")
         .agg((F.sum("n_rows") - F.count(F.lit(1))).cast("bigint").alias("key_duplicates"))
     )
+    return for_every_fleet(per_fleet, DEFAULT_FLEETS)
 
 
 def trip_duration_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -107,14 +107,14 @@ def fleet_share_by_month(spark: SparkSession, tables_dir: str, first_year: int =
 
 
 def monthly_co2_forecast(
-    spark: SparkSession, tables_dir: str, first_year: int = 2015, last_year: int = 2024, trend_years: int = 3
+    spark: SparkSession, tables_dir: str, first_year: int = 2015, last_year: int = 2024
 ) -> DataFrame:
     """Monthly CO2 per fleet for the year after the span.
 
     Method (seasonal index times trend level): each month's seasonal index is
     its mean share of the year's total over the years with CO2; the next
-    year's total continues the least-squares line through the last
-    ``trend_years`` annual totals, floored at zero.  Output: fleet,
+    year's total continues the least-squares line through the span's
+    annual totals, floored at zero.  Output: fleet,
     forecast_year, month_of_year, seasonal_index, annual_forecast and
     forecast_co2 (annual_forecast times the index).
     """
@@ -128,10 +128,9 @@ def monthly_co2_forecast(
     )
     norm = Window.partitionBy("fleet")
     index = shares.select("fleet", "month_of_year", (F.col("share") / F.sum("share").over(norm)).alias("seasonal_index"))
-    recent = yearly.where(F.col("pickup_year") > last_year - trend_years)
     y = F.col("year_co2")
     x = F.col("pickup_year").cast("double")
-    trend = recent.groupBy("fleet").agg(
+    trend = yearly.groupBy("fleet").agg(
         F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"), F.avg(y).alias("mean_co2")
     )
     nxt = float(last_year + 1)

@@ -26,8 +26,9 @@ from tailpipe.functions.rules import default_rules, keep_condition
 from tailpipe.functions.trip import event_time, pickup_year
 from tailpipe.operators.cleaning import rule_violation_counts
 from tailpipe.operators.enrich import enrich
-from tailpipe.operators.normalize import SchemaMismatchError, conform
-from tailpipe.schema import DEFAULT_FLEETS, SOURCE_FILE, TRIP_COLUMN_NAMES
+from tailpipe.operators.normalize import SchemaMismatchError, conform, union_fleets
+from tailpipe.plans.cleaning import with_every_rule
+from tailpipe.schema import DEFAULT_FLEETS, SOURCE_FILE, TRIP_COLUMN_NAMES, trip_struct
 from tailpipe.sources import fs, raw_store, stage_store
 from tailpipe.sources.monthly_files import FILE_NAME_SQL, group_by_schema
 
@@ -39,11 +40,12 @@ def fleet_file_schema(spark: SparkSession, landing_dir: str, fleet: str) -> T.St
     (a file without a column reads it as null).  Files are grouped by their
     footers, so only one schema per distinct layout is resolved.  Names are
     compared ignoring case; the same column with two types is an error, as a
-    stream reads every file with one schema.
+    stream reads every file with one schema.  A fleet of which nothing has landed yet
+    has the common trip columns.
     """
     names = sorted(n for n in fs.list_names(spark, landing_dir) if n.startswith(f"{fleet}_tripdata_"))
     if not names:
-        raise FileNotFoundError(f"no {fleet} files in {landing_dir}")
+        return trip_struct(with_fleet=False)
     paths = [f"{landing_dir.rstrip('/')}/{n}" for n in names]
     fields: dict[str, T.StructField] = {}
     for group, _ in group_by_schema(spark, paths):
@@ -118,37 +120,30 @@ def load_new_months(
 ) -> DataFrame:
     """Append every newly landed month file to the raw table exactly once.
 
-    The file source's checkpoint records which files were processed.  Each
-    micro-batch commits its fleet-months through the raw table's markers;
-    a batch replayed after a stop commits the same months again with the same
-    rows, so no file is doubled or skipped.  Returns the raw table read back.
+    Only the names of the files are streamed; their rows are read as a batch load
+    reads them, so files may differ in columns, order and numeric types.  The
+    checkpoint records which files were processed.  Each micro-batch commits its
+    fleet-months through the raw table's markers; a batch replayed after a stop
+    commits the same months again with the same rows, so no file is doubled or
+    skipped.  Returns the raw table read back.
     """
+    def commit_batch(batch: DataFrame, epoch_id: int) -> None:
+        paths = [r.path for r in batch.collect()]  # at most files_per_batch names
+        if paths:
+            rows = raw_store.conform_month_files(batch.sparkSession, paths)
+            months = [raw_store.file_month(p) for p in paths]
+            raw_store.write_partitions(batch.sparkSession, rows, raw_root, months, replace=True)
+
     for fleet in fleets:
-        schema = fleet_file_schema(spark, landing_dir, fleet)
-        raw = (
-            spark.readStream.schema(schema)
+        names = (
+            spark.readStream.format("binaryFile")
+            .schema("path string, modificationTime timestamp, length bigint, content binary")
             .option("maxFilesPerTrigger", files_per_batch)
             .option("pathGlobFilter", f"{fleet}_tripdata_*.parquet")
-            .parquet(landing_dir)
-            .withColumn("_file", F.col("_metadata.file_name"))
+            .load(landing_dir)
+            .select("path")  # the files' contents are not read
         )
-
-        def commit_batch(batch: DataFrame, epoch_id: int, fleet: str = fleet) -> None:
-            name = F.col("_file")
-            rows = batch.withColumns({
-                "source_year": F.regexp_extract(name, FILE_NAME_SQL, 2).cast("bigint"),
-                "source_month": F.regexp_extract(name, FILE_NAME_SQL, 3).cast("bigint"),
-            }).drop("_file").persist()
-            try:
-                # The batch is read once: the month list and the write share it.
-                months = [(fleet, int(r[0]), int(r[1])) for r in
-                          rows.select("source_year", "source_month").distinct().collect()]
-                conformed = conform(rows, fleet, passthrough=("source_year", "source_month"))
-                raw_store.write_partitions(batch.sparkSession, conformed, raw_root, months, replace=True)
-            finally:
-                rows.unpersist()
-
-        _run(raw.writeStream.foreachBatch(commit_batch), f"{checkpoint_root.rstrip('/')}/{fleet}")
+        _run(names.writeStream.foreachBatch(commit_batch), f"{checkpoint_root.rstrip('/')}/{fleet}")
     return raw_store.read_raw(spark, raw_root)
 
 
@@ -210,10 +205,9 @@ def rule_violations(
     spark: SparkSession, landing_dir: str, table_root: str, checkpoint: str,
     fleets: Sequence[str] = DEFAULT_FLEETS, files_per_batch: int = 12,
 ) -> DataFrame:
-    """Running counts of raw rows breaking each plausibility rule per fleet."""
+    """Running counts of raw rows breaking each plausibility rule, for every fleet and rule."""
     counts = rule_violation_counts(trip_stream(spark, landing_dir, fleets, files_per_batch))
-    agg = counts.select("fleet", "rule", F.col("violations").cast("bigint"))
-    return _complete_to_versions(agg, table_root, checkpoint)
+    return with_every_rule(_complete_to_versions(counts, table_root, checkpoint), fleets)
 
 
 def daily_co2_with_watermark(
@@ -229,9 +223,20 @@ def daily_co2_with_watermark(
     their delivering file's month, widened by ``lateness`` on both sides, take
     part; the others are clock faults for this job.
 
+    Each fleet has a stream and watermark of its own: files of one fleet that land
+    ahead of the other's do not make the other's late.
+
     Output (append only): fleet, pickup_date, n_trips, total_co2.
     """
-    trips = trip_stream(spark, landing_dir, fleets, files_per_batch)
+    for fleet in fleets:
+        daily = _daily_co2(fleet_stream(spark, landing_dir, fleet, files_per_batch=files_per_batch), factors, fleet, lateness)
+        sink = daily.writeStream.format("parquet").option("path", f"{out_dir}/{fleet}").outputMode("append")
+        _run(sink, f"{checkpoint}/{fleet}")
+    return union_fleets(spark.read.schema(daily.schema).parquet(f"{out_dir}/{fleet}") for fleet in fleets)
+
+
+def _daily_co2(trips: DataFrame, factors: DataFrame, fleet: str, lateness: str) -> DataFrame:
+    """Days of one fleet's trip stream, each complete once the watermark has passed it."""
     name = F.col(SOURCE_FILE)
     year = F.regexp_extract(name, FILE_NAME_SQL, 2).cast("int")
     month = F.regexp_extract(name, FILE_NAME_SQL, 3).cast("int")
@@ -247,8 +252,8 @@ def daily_co2_with_watermark(
         "event_ts", lateness
     )
     deduped = timed.dropDuplicatesWithinWatermark(["fleet", *TRIP_COLUMN_NAMES])
-    enriched = enrich(deduped, factors, fleets, keep_factor=False)
-    daily = (
+    enriched = enrich(deduped, factors, [fleet], keep_factor=False)
+    return (
         enriched.groupBy("fleet", F.window("event_ts", "1 day").alias("w"))
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_trips"), F.sum("trip_co2_kgs").alias("total_co2"))
         .select(
@@ -257,5 +262,3 @@ def daily_co2_with_watermark(
             "n_trips", "total_co2",
         )
     )
-    _run(daily.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint)
-    return spark.read.parquet(out_dir)

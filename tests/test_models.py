@@ -34,8 +34,7 @@ def test_forecast_follows_its_method(spark, sf01):
         years = {y: sum(monthly[(fleet, y, m)] for m in range(1, 13)) for y in range(2015, 2025)}
         shares = [np.mean([monthly[(fleet, y, m)] / years[y] for y in years if years[y] > 0]) for m in range(1, 13)]
         index = np.array(shares) / sum(shares)
-        xs = np.array([2022.0, 2023.0, 2024.0])
-        slope, intercept = np.polyfit(xs, np.array([years[2022], years[2023], years[2024]]), 1)
+        slope, intercept = np.polyfit(np.array(list(years), dtype=float), np.array(list(years.values())), 1)
         level = max(intercept + slope * 2025.0, 0.0)
         for m in range(1, 13):
             r = got[(fleet, m)]

@@ -52,11 +52,22 @@ def _numpy_quantile(values, q):
     return v[lo] if frac == 0 or v[lo] == v[hi] else v[lo] + (v[hi] - v[lo]) * frac
 
 
-@pytest.mark.parametrize("buckets,limit", [(2, 0), (4, 0), (64, 0), (64, 1_000_000)])
-def test_exact_quantiles_match_brute_force(spark, buckets, limit):
-    rng = random.Random(buckets)
+@pytest.fixture(params=[1, 4, 64])
+def ranges(spark, request):
+    """The number of ranges that a sort deals its rows over."""
+    changed = {"spark.sql.shuffle.partitions": request.param, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield request.param
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_exact_quantiles_match_brute_force(spark, ranges):
+    rng = random.Random(ranges)
     rows = []
-    for g, n in (("a", 1), ("b", 2), ("c", 997), ("d", 3000)):
+    for g, n in ((None, 5), ("a", 1), ("b", 2), ("c", 997), ("d", 3000)):
         for _ in range(n):
             # Heavy repeats, negatives and a hot value, as trip distances have.
             x = rng.choice([rng.uniform(-5, 300), round(rng.uniform(0, 20), 2), 17.0, 17.0, 0.0])
@@ -64,9 +75,8 @@ def test_exact_quantiles_match_brute_force(spark, buckets, limit):
     rows += [("d", None), ("e", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     qs = [0.0, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs, buckets=buckets,
-                                                         in_memory_limit=limit).collect()}
-    assert set(got) == {"a", "b", "c", "d"}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", qs).collect()}
+    assert set(got) == {None, "a", "b", "c", "d"}
     for g in got:
         values = [x for gg, x in rows if gg == g and x is not None]
         assert got[g].n_values == len(values)
@@ -74,11 +84,10 @@ def test_exact_quantiles_match_brute_force(spark, buckets, limit):
             assert math.isclose(got[g][f"q{q}"], _numpy_quantile(values, q), rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_exact_median_puts_nan_last(spark):
+def test_exact_median_puts_nan_last(spark, ranges):
     df = spark.createDataFrame([("a", 1.0), ("a", float("nan")), ("a", 3.0), ("a", float("nan"))], "g string, x double")
-    for limit in (0, 10):
-        r = exact_quantiles(df, ["g"], "x", [0.0, 0.5, 1.0], in_memory_limit=limit).first()
-        assert r["q0.0"] == 1.0 and math.isnan(r["q0.5"]) and math.isnan(r["q1.0"])
+    r = exact_quantiles(df, ["g"], "x", [0.0, 0.5, 1.0]).first()
+    assert r["q0.0"] == 1.0 and math.isnan(r["q0.5"]) and math.isnan(r["q1.0"])
 
 
 def test_sigma_clipping_matches_brute_force(spark, sf01):

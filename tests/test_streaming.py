@@ -3,6 +3,8 @@
 Every file here is split from the test tables.
 """
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +87,43 @@ def test_stream_schema_is_the_union_of_landed_files(spark, tmp_path):
     out = jobs.load_new_months(spark, landing, f"{tmp_path}/raw", f"{tmp_path}/ckpt", fleets=("yellow",))
     got = {r.vendor_id: r.congestion_surcharge for r in out.collect()}
     assert got == {1: None, 2: 2.5}
+
+
+def _land_made_up(spark, landing, name, rows, schema):
+    """A monthly file made up for the test."""
+    stage = f"{landing}_{name}.d"
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(stage)
+    part = [n for n in fs.list_names(spark, stage) if n.endswith(".parquet")][0]
+    fs.mkdirs(spark, landing)
+    fs.rename(spark, f"{stage}/{part}", f"{landing}/{name}")
+
+
+def test_new_months_load_whatever_lands_first_and_changes_type(spark, tmp_path):
+    landing = f"{tmp_path}/landing"
+
+    def load():
+        return jobs.load_new_months(spark, landing, f"{tmp_path}/raw", f"{tmp_path}/ckpt")
+
+    _land_made_up(spark, landing, "green_tripdata_2018-11.parquet", [(1, 2)], "vendor_id bigint, passenger_count bigint")
+    assert [(r.fleet, r.passenger_count) for r in load().collect()] == [("green", 2)]
+    _land_made_up(spark, landing, "green_tripdata_2018-12.parquet", [(2, 3.0, 1.5)],
+                  "vendor_id bigint, passenger_count double, congestion_surcharge double")
+    _land_made_up(spark, landing, "yellow_tripdata_2018-12.parquet", [(3,)], "vendor_id bigint")
+    load()
+    got = sorted((r.vendor_id, r.fleet, r.passenger_count, r.congestion_surcharge) for r in load().collect())
+    assert got == [(1, "green", 2, None), (2, "green", 3, 1.5), (3, "yellow", None, None)]
+
+
+def test_one_fleet_ahead_does_not_make_the_other_late(spark, data_dir, tmp_path):
+    landing = f"{tmp_path}/landing"
+    columns = "{0}_pickup_datetime timestamp_ntz, {0}_dropoff_datetime timestamp_ntz, trip_distance double"
+    for month in range(1, 7):
+        day = dt.datetime(2019, month, 10, 8)
+        trip = [(day, day + dt.timedelta(minutes=10), 2.0)]
+        _land_made_up(spark, landing, f"yellow_tripdata_2019-{month:02}.parquet", trip, columns.format("tpep"))
+        if month in (1, 6):
+            _land_made_up(spark, landing, f"green_tripdata_2019-{month:02}.parquet", trip, columns.format("lpep"))
+    out = jobs.daily_co2_with_watermark(spark, landing, read_factors(spark, f"{data_dir}/sf0.01"), f"{tmp_path}/out",
+                                        f"{tmp_path}/ckpt", files_per_batch=1)
+    months = {(r.fleet, r.pickup_date.month) for r in out.collect()}
+    assert months == {("green", 1), *(("yellow", m) for m in range(1, 6))}
