@@ -109,7 +109,12 @@ ENRICHED_OUTPUT_COLUMNS = [f.name for f in ENRICHED_STRUCT.fields]
 def top_emitting_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched trip with the most CO2 per fleet; among equal CO2 the
     earliest pickup, null pickups last."""
-    e = enriched_trip_rows(spark, tables_dir).where(F.col("trip_co2_kgs").isNotNull())
+    return top_trip(enriched_trip_rows(spark, tables_dir))
+
+
+def top_trip(enriched: DataFrame) -> DataFrame:
+    """The trip of ``enriched`` with the most CO2 per fleet."""
+    e = enriched.where(F.col("trip_co2_kgs").isNotNull())
     # Rows tied on CO2 and pickup are equally right; ordering them by every
     # other column makes the choice repeatable.
     rest = [F.asc_nulls_last(c) for c in ENRICHED_OUTPUT_COLUMNS if c not in ("fleet", "trip_co2_kgs", "pickup_ts")]
@@ -148,6 +153,25 @@ def monthly_co2_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_series(enriched_trip_rows(spark, tables_dir))
 
 
+def reports_from_stored_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every emission report from one stored table of enriched trips.
+
+    The trips are cleaned and enriched once.  The reports read only the columns they need
+    of the stored table; each is written beside it.  Returned: CO2 per fleet and hour,
+    weekday, week and month.
+    """
+    root = run_dir(spark, "stored_reports")
+    stored = write_enriched_stage(
+        clean_trip_rows(spark, tables_dir), read_factors(spark, tables_dir), f"{root}/enriched_trips"
+    )
+    bucket_stats(stored).write.parquet(f"{root}/co2_buckets")
+    buckets = spark.read.parquet(f"{root}/co2_buckets")
+    extremes(buckets).write.parquet(f"{root}/emissions_report")
+    top_trip(stored).write.parquet(f"{root}/top_emitting_trip")
+    monthly_series(stored).write.parquet(f"{root}/monthly_co2_series")
+    return buckets
+
+
 def _stats_by(spark: SparkSession, tables_dir: str, keys: list) -> DataFrame:
     s = co2_stats(enriched_trip_rows(spark, tables_dir), keys)
     return s.withColumn("n_trips", F.col("n_trips").cast("bigint"))
@@ -508,3 +532,10 @@ TOP_EMITTING_TRIP_SQL = with_trip_stages(
     + ", ".join(f"{c} ASC NULLS LAST" for c in ENRICHED_OUTPUT_COLUMNS if c not in ("fleet", "trip_co2_kgs", "pickup_ts"))
     + ") AS rn FROM enriched_trips WHERE trip_co2_kgs IS NOT NULL) WHERE rn = 1"
 )
+REPORTS_FROM_STORED_TRIPS_SQL = with_trip_stages(
+    """SELECT fleet, grain, bucket, count(*)::BIGINT AS n_trips, sum(trip_co2_kgs) AS total_co2, avg(trip_co2_kgs) AS avg_co2
+FROM (SELECT fleet, 'hour' AS grain, hour_of_day AS bucket, trip_co2_kgs FROM enriched_trips
+      UNION ALL SELECT fleet, 'weekday', day_of_week, trip_co2_kgs FROM enriched_trips
+      UNION ALL SELECT fleet, 'week', week_of_year, trip_co2_kgs FROM enriched_trips
+      UNION ALL SELECT fleet, 'month', month_of_year, trip_co2_kgs FROM enriched_trips) GROUP BY ALL"""
+)

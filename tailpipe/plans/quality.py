@@ -120,6 +120,30 @@ def cross_file_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_row_dedupe_gain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per monthly file: its distinct rows, and how many of them the file of the month
+    before, or any earlier file of the fleet, has delivered already.
+
+    It shows what a dedupe across files removes that a dedupe of each file keeps.  Rows are
+    grouped once by content; a group holds at most one entry per monthly file.
+    """
+    raw = raw_trips(spark, tables_dir)
+    name = F.col(SOURCE_FILE)
+    month = F.col("month")
+    copies = raw.groupBy(*content_columns(raw)).agg(
+        F.collect_set(file_year(name) * 12 + file_month(name) - 1).alias("months")
+    )
+    per_file = copies.select("fleet", "months", F.explode("months").alias("month")).groupBy("fleet", "month").agg(
+        F.count(F.lit(1)).alias("kept_per_file"),
+        F.count_if(F.array_contains("months", month - 1)).alias("removed_adjacent"),
+        F.count_if(F.array_min("months") < month).alias("removed_full"),
+    )
+    return per_file.select(
+        "fleet", F.floor(month / 12).alias("source_year"), (month % 12 + 1).alias("source_month"),
+        "kept_per_file", "removed_adjacent", "removed_full",
+    )
+
+
 def missing_months(
     spark: SparkSession, tables_dir: str, first_year: int = 2015, last_year: int = 2024,
     fleets: Sequence[str] = DEFAULT_FLEETS,
@@ -276,3 +300,16 @@ RAW_NULL_PROFILE_SQL = (
     + "\nUNION ALL "
     + _null_profile_sql("green_trips", _GREEN_FILE_COLUMNS)
 )
+LATE_ROW_DEDUPE_GAIN_SQL = with_trip_stages(
+    """, copies AS (
+  SELECT DISTINCT fleet, regexp_extract(source_file, '[0-9]{4}-[0-9]{2}') AS ym,
+         row(*COLUMNS(* EXCLUDE (source_file))) AS content FROM raw_trips
+), seen AS (
+  SELECT fleet, CAST(ym[1:4] AS BIGINT) AS y, CAST(ym[6:7] AS BIGINT) AS m,
+         lag(ym) OVER (PARTITION BY content ORDER BY ym) AS before FROM copies
+)
+SELECT fleet, y AS source_year, m AS source_month, count(*)::BIGINT AS kept_per_file,
+       count(*) FILTER (before = strftime(make_date(y, m, 1) - INTERVAL 1 MONTH, '%Y-%m'))::BIGINT AS removed_adjacent,
+       count(before)::BIGINT AS removed_full
+FROM seen GROUP BY ALL"""
+)

@@ -37,5 +37,5 @@ def same_rows(a, b, rel=1e-7):
 
 
 def duck_views(con, tables_dir):
-    for t in ("yellow_trips", "green_trips", "emission_factors"):
+    for t in ("yellow_trips", "green_trips", "yellow_refunds", "green_refunds", "emission_factors"):
         con.execute(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
