@@ -155,21 +155,20 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> Dat
     which nothing is taken gives none.  n_chars, if there, is the new text's length.
     Rows that repeat a doc_id count as one document, the first by text.
     """
-    once = docs.groupBy("doc_id").agg(F.min(F.struct("text", *(c for c in docs.columns if c not in ("doc_id", "text")))).alias("row"))
-    once = once.select("doc_id", "row.*")
-    plan = draw(once, block_words, seed).where(F.size("pieces") > 0).select(F.col("doc_id").alias("_id"), "pieces")
-    word_list = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    # documents stay in one column, so that theirs cannot clash with those made here
+    once = docs.groupBy("doc_id").agg(F.min(F.struct("text", *(c for c in docs.columns if c != "text"))).alias("row"))
+    plan = draw(once.select("doc_id", "row.source", "row.text"), block_words, seed).where(F.size("pieces") > 0)
     rows = (
-        once.join(plan, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_words", word_list)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: F.size(p["shards"]))))))
+        once.join(plan.select(F.col("doc_id").alias("id"), "pieces"), F.col("doc_id").eqNullSafe(F.col("id")))
+        .withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: F.size(p["shards"]))))))
     )
-    chosen = F.filter("pieces", lambda p: F.size(p["shards"]) >= F.col("_copy"))
-    text = F.array_join(F.flatten(F.transform(chosen, lambda p: F.slice("_words", p["word"].cast("int") + 1, p["words"].cast("int")))), " ")
-    rows = rows.withColumn("text", text)
+    chosen = F.filter("pieces", lambda p: F.size(p["shards"]) >= F.col("copy"))
+    text = F.array_join(F.flatten(F.transform(chosen, lambda p: F.slice("words", p["word"].cast("int") + 1, p["words"].cast("int")))), " ")
+    made = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rows.select(*docs.columns)
+        made["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return rows.select("row", text.alias("text")).select(*(made.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

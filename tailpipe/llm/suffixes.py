@@ -24,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, SCRAMBLE, ranges_of, repeated_names, runs
@@ -227,12 +227,24 @@ def _repeats(surroundings: DataFrame, length: int) -> DataFrame:
     return surroundings.groupBy("range").applyInArrow(run, "chunk int, contexts binary, bits binary")
 
 
+def _copies(chunk: Chunk) -> np.ndarray:
+    """For every row its number, from 1, among those that share its doc_id, in order of the texts' digests."""
+    copies = np.ones(len(chunk.ids), np.int32)
+    ids, at, counts = np.unique(chunk.ids, return_inverse=True, return_counts=True)
+    rows = np.flatnonzero(counts[at] > 1).tolist()
+    seen = dict.fromkeys(at[rows].tolist(), 0)
+    for row in sorted(rows, key=lambda row: hashlib.md5(chunk.texts[row].tobytes()).hexdigest()):
+        seen[at[row]] += 1
+        copies[row] = seen[at[row]]
+    return copies
+
+
 def _kept(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
     width = length - ANCHOR + 1
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows:
-            return pa.table([pa.array([], k) for k in (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())], names)
+            return pa.table([pa.array([], k) for k in (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())], names)
         chunk = Chunk(left, length)
         context, position = chunk.anchors.around, chunk.anchors.position
         _, first, at = np.unique(context, return_index=True, return_inverse=True)
@@ -256,17 +268,17 @@ def _kept(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
         gone[length:] -= gone[:-length].copy()
         gone = gone > 0
         rows = []
-        for doc_id, text, start in zip(chunk.ids.tolist(), chunk.texts, chunk.starts):
+        for doc_id, copy, text, start in zip(chunk.ids.tolist(), _copies(chunk), chunk.texts, chunk.starts):
             own = gone[start : start + len(text)]
             spans = int(own[:1].sum() + (own[1:] & ~own[:-1]).sum())
-            rows.append((doc_id, len(text), int(own.sum()), spans, text[~own].tobytes()))
+            rows.append((doc_id, copy, len(text), int(own.sum()), spans, text[~own].tobytes()))
         return pa.table([pa.array(c) for c in zip(*rows)], names)
 
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+    names = ["doc_id", "copy", "n_bytes", "n_removed", "n_spans", "kept"]
     return (
         docs.groupBy("chunk")
         .cogroup(repeats.groupBy("chunk"))
-        .applyInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .applyInArrow(run, "doc_id long, copy int, n_bytes long, n_removed long, n_spans long, kept binary")
     )
 
 
@@ -276,7 +288,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``docs`` has doc_id and text; the order of documents is that of doc_id.  One row per
     row: doc_id, n_bytes, n_removed, n_spans (runs removed) and kept, the bytes left.  A null text is empty.
     Overlaps count, and strings are judged on the texts as given.  Rows that share a doc_id
-    are as one document, in which nothing repeats; rows without a doc_id are left out.
+    are as one document, in which nothing repeats; ``copy`` numbers them from 1 by the MD5 digest of
+    their texts.  Rows without a doc_id are left out.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
@@ -292,14 +305,22 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def with_repeats_removed(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The columns of ``docs`` with what :func:`without_repeats` keeps as text, and n_chars, if there, to match.
 
-    Where a removed run ends inside a character, the rest of it becomes a replacement character.
+    Every row stays, one without a doc_id as it is.  Where a removed run ends inside a
+    character, the rest of it becomes a replacement character.
     """
-    text = F.make_valid_utf8(F.col("kept").cast("string"))
-    kept = without_repeats(docs.select("doc_id", "text"), length).select("doc_id", text.alias("text"))
-    rest = docs.drop("text", "n_chars").join(kept, "doc_id")
+    kept = without_repeats(docs.select("doc_id", "text"), length)
+    kept = kept.select("doc_id", "copy", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    made = {"doc_id": F.col("_row.doc_id"), "text": F.col("text")}
     if "n_chars" in docs.columns:
-        rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return rest.select(*docs.columns)
+        made["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    rest = docs.where("doc_id IS NOT NULL").select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.md5(F.coalesce("text", F.lit(""))).alias("digest"),
+        F.struct(*(c for c in docs.columns if c not in ("text", "n_chars"))).alias("_row"),
+    )
+    numbered = rest.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))).drop("digest")
+    changed = numbered.join(kept, ["doc_id", "copy"]).select(*(made.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
+    return changed.union(docs.where("doc_id IS NULL"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

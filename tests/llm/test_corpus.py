@@ -150,3 +150,20 @@ def test_rollups_commit_once(spark, scratch):
     assert rollups.totals(spark, scratch).count() == 0
     assert rollups.commit(scratch, "1", one) and rollups.commit(scratch, "2", two) and not rollups.commit(scratch, "2", two)
     assert [tuple(r) for r in rollups.totals(spark, scratch).collect()] == [("a", None, "v1", 1, 9)]
+
+
+def test_changed_documents_keep_their_rows_and_columns(spark, docs):
+    named = docs
+    for name in ("_id", "_row", "row", "id", "copy", "digest", "words", "pieces", "kept", "chunk"):
+        named = named.withColumn(name, F.lit(name))
+    other = named.where("doc_id = 3").withColumn("text", F.lit("same id, other text"))
+    twice = named.union(named).union(other).union(other.withColumn("doc_id", F.lit(None).cast("long")))
+    once = {(r.doc_id, r.text) for r in suffixes.with_repeats_removed(named).collect()}
+    rows = suffixes.with_repeats_removed(twice).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in rows) == sorted(
+        [(i or 0, t) for i, t in once] * 2 + [(3, "same id, other text"), (0, "same id, other text")]
+    )
+    assert all(r.copy == "copy" and r.n_chars == len(r.text) for r in rows if r.doc_id is not None)
+    mix = mixing.mixed(named)
+    assert mix.columns == named.columns
+    assert all(r._id == "_id" and r.words == "words" and r.n_chars == len(r.text) for r in mix.collect())
