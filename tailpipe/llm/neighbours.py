@@ -5,6 +5,9 @@ place a vector, a greedy search through the graph proposes neighbours, and pruni
 those that no kept neighbour is much closer to, so edges point in different directions.
 A query runs a beam search in every shard, and the best of all shards are its answer.
 
+Equal vectors are one point of a graph: copies would link to each other alone, at distance
+0, and hide what lies around them.  A point found stands for the ids of all its copies.
+
 Inner products become distances by one more component, which gives all vectors of a
 shard the same length and is zero in queries.
 """
@@ -104,6 +107,28 @@ def build(points: np.ndarray, seed: int = 5) -> tuple[np.ndarray, int]:
     return edges, entry
 
 
+def distinct(vectors: DataFrame, most: int) -> DataFrame:
+    """Every different embedding once, with ``ids``, the rows' vec_ids in order up to the ``most``-th different one."""
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    first = vectors.withColumn("place", place).where(F.col("place") <= most)
+    return first.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
+
+
+def _best(query_ids: np.ndarray, found: np.ndarray, score: np.ndarray, ids: np.ndarray, ends: np.ndarray, most: int) -> tuple[np.ndarray, ...]:
+    """(query_id, vec_id, score) of the ``most`` best ids behind the points found for each query, without its own."""
+    q, n = np.nonzero(found >= 0)
+    point = found[q, n]
+    size = np.diff(ends, prepend=0)[point]
+    q, value = np.repeat(q, size), np.repeat(score[q, n], size)
+    vec_id = ids[np.arange(len(q)) + np.repeat(ends[point] - np.cumsum(size), size)]
+    other = vec_id != query_ids[q]
+    q, value, vec_id = q[other], value[other], vec_id[other]
+    order = np.lexsort((vec_id, -value, q))
+    q = q[order]
+    best = np.arange(len(q)) - np.searchsorted(q, q) < most
+    return query_ids[q[best]], vec_id[order][best], value[order][best]
+
+
 def _rows(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks()
     return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
@@ -127,11 +152,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
         square = (rows**2).sum(1)
         points = np.concatenate([rows, np.sqrt(np.maximum(square.max() - square, 0))[:, None]], 1).astype(np.float32)
         edges, entry = build(points)
-        packed = [table["vec_id"].to_numpy().tobytes(), rows.tobytes(), points.tobytes(), edges.astype(np.int32).tobytes()]
+        ids = table["ids"].combine_chunks()
+        packed = [ids.flatten().to_numpy().tobytes(), np.cumsum(ids.value_lengths().to_numpy(), dtype=np.int64).tobytes(), rows.tobytes(), points.tobytes(), edges.astype(np.int32).tobytes()]
         return pa.table({"shard": table["shard"][:1], "entry": pa.array([entry], pa.int32()), "parts": pa.array([packed], pa.list_(pa.binary()))})
 
     graphs = (
-        good.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
+        # a query's own id may be among those of a vector, hence one more
+        distinct(good, neighbours + 1)
+        .withColumn("shard", F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(shards)).cast("int"))
         .groupBy("shard")
         .applyInArrow(index, "shard int, entry int, parts array<binary>")
         .checkpoint()
@@ -140,20 +168,15 @@ def nearest(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[np.ndarray] = []
         if left.num_rows and right.num_rows:
-            ids, rows, points, edges = left["parts"][0].as_py()
-            ids = np.frombuffer(ids, np.int64)
-            rows, points = np.frombuffer(rows).reshape(len(ids), -1), np.frombuffer(points, np.float32).reshape(len(ids), -1)
-            edges = np.frombuffer(edges, np.int32).reshape(len(ids), -1)
+            ids, ends, rows, points, edges = left["parts"][0].as_py()
+            ids, ends = np.frombuffer(ids, np.int64), np.frombuffer(ends, np.int64)
+            rows, points = np.frombuffer(rows).reshape(len(ends), -1), np.frombuffer(points, np.float32).reshape(len(ends), -1)
+            edges = np.frombuffer(edges, np.int32).reshape(len(ends), -1)
             asked_ids, wanted = right["query_id"].to_numpy(), _rows(right["query"])
             for begin in range(0, len(wanted), BATCH):
                 query, own = wanted[begin : begin + BATCH], asked_ids[begin : begin + BATCH]
                 found = beam_search(points, edges, left["entry"][0].as_py(), np.pad(query, ((0, 0), (0, 1))).astype(np.float32), SEARCH_BEAM)
-                score = np.einsum("qnd,qd->qn", rows[found], query)
-                score[(found < 0) | (ids[found] == own[:, None])] = -np.inf
-                order = np.lexsort((ids[found], -score), axis=1)[:, :neighbours]
-                best = np.take_along_axis(score, order, 1)
-                q, n = np.nonzero(best > -np.inf)
-                out.append((own[q], ids[np.take_along_axis(found, order, 1)[q, n]], best[q, n]))
+                out.append(_best(own, found, np.einsum("qnd,qd->qn", rows[found], query), ids, ends, neighbours))
         columns = [np.concatenate(c) for c in zip(*out)] or [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 

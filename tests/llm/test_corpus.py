@@ -130,6 +130,29 @@ def test_vectors(spark):
     assert len(near) == 200 and len({(r.query_id, r.vec_id) for r in near} & best) >= 180
 
 
+def test_neighbours_among_equal_vectors(spark):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(600, 16)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points[::3], points[1:90:3] = points[0], points[1]
+    points[::3, 5], points[::6, 5] = 0.0, -0.0
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>").repartition(3)
+    found = {}
+    for r in neighbours.nearest(table, table.where("vec_id < 60")).collect():
+        found.setdefault(r.query_id, {})[r.rank] = r.vec_id
+    x = points.astype(float)
+    for copies in (range(0, 600, 3), range(1, 90, 3)):
+        for i in copies[:20]:
+            assert [found[i][k] for k in range(1, 21)] == [j for j in copies if j != i][:20]
+    others = [i for i in range(60) if i % 3 == 2]
+    hits = 0
+    for i in others:
+        score = np.round(x @ x[i], 12)
+        best = [j for j in np.lexsort((np.arange(600), -score)).tolist() if j != i][:20]
+        hits += len(set(best) & set(found[i].values()))
+    assert hits >= 0.99 * 20 * len(others)
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 45), (60, 60)], "a long, b long")
     found = {r.id: r.component for r in components.components(edges).collect()}
