@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailpipe.llm.components import components
+from tailpipe.llm.own_ids import own_ids
 from tailpipe.llm.words import Texts, blocks, mix, windows, words
 from tailpipe.sources.workdir import shared_dir
 
@@ -219,12 +220,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: int = THRESHOLD) -> DataFrame:
     """The document with the smallest doc_id of every near-duplicate group, all columns as they are.
 
-    Of rows that share a doc_id one stays; rows without a doc_id all stay.
+    Every row is a document of its own, also where doc_ids repeat or are null; null comes last.
     """
-    found = near_duplicates(docs.select("doc_id", "text"), shingle_words, threshold)
-    repeats = found.where(~F.col("kept")).select("doc_id").distinct()
-    known = docs.where("doc_id IS NOT NULL").join(repeats, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return known.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    own = own_ids(docs)
+    found = near_duplicates(own.select(F.col("id").alias("doc_id"), "row.text"), shingle_words, threshold)
+    repeats = found.where(~F.col("kept")).select(F.col("doc_id").alias("id"))
+    return own.join(repeats, "id", "left_anti").select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

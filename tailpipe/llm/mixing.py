@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tailpipe.llm.own_ids import own_ids
 from tailpipe.sources.workdir import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -153,13 +154,13 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> Dat
 
     A document with runs taken twice gives a second row holding those; one of
     which nothing is taken gives none.  n_chars, if there, is the new text's length.
-    Rows that repeat a doc_id count as one document, the first by text.
+    Every row is a document of its own, also where doc_ids repeat or are null.
     """
     # documents stay in one column, so that theirs cannot clash with those made here
-    once = docs.groupBy("doc_id").agg(F.min(F.struct("text", *(c for c in docs.columns if c != "text"))).alias("row"))
-    plan = draw(once.select("doc_id", "row.source", "row.text"), block_words, seed).where(F.size("pieces") > 0)
+    own = own_ids(docs)
+    plan = draw(own.select(F.col("id").alias("doc_id"), "row.source", "row.text"), block_words, seed).where(F.size("pieces") > 0)
     rows = (
-        once.join(plan.select(F.col("doc_id").alias("id"), "pieces"), F.col("doc_id").eqNullSafe(F.col("id")))
+        own.join(plan.select(F.col("doc_id").alias("id"), "pieces"), "id")
         .withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: F.size(p["shards"]))))))
     )

@@ -190,3 +190,16 @@ def test_changed_documents_keep_their_rows_and_columns(spark, docs):
     mix = mixing.mixed(named)
     assert mix.columns == named.columns
     assert all(r._id == "_id" and r.words == "words" and r.n_chars == len(r.text) for r in mix.collect())
+
+
+def test_documents_that_share_an_id_all_count(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(40))
+    rows = [(i, text(), "s") for i in (None, None, None, 1, 1, 2, 3)]
+    rows += [(4, rows[3][1], "s"), (None, rows[5][1], "s"), (5, "", "s"), (5, "", "s")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    left = minhash.without_near_duplicates(table).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == sorted((i or 0, t) for i, t, _ in rows[:7] + rows[9:])
+    # the only source is taken one and a half times, so every document is there at least once
+    mix = mixing.mixed(table, block_words=8).collect()
+    assert {(r.doc_id, r.text) for r in mix} >= {(i, t) for i, t, _ in rows[:9]}
