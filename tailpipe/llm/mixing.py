@@ -18,6 +18,8 @@ from tailpipe.llm.own_ids import own_ids
 from tailpipe.sources.workdir import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: A word with the white space after it, and for the first one before it: end to end they are the text.
+SPACED_WORD = rf"[\x20\x09-\x0D]*{WORD}[\x20\x09-\x0D]*"
 #: Weights of the sources in code-point order, repeating; null is the last source.
 WEIGHTS = (3, 1, 2)
 #: Size of the mix as a share of all words, and how often a source may be repeated.
@@ -150,9 +152,9 @@ def draw(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> Data
 
 
 def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> DataFrame:
-    """The mix as documents: the columns of ``docs``, with text the words taken, joined by spaces.
+    """The mix as documents: the columns of ``docs``, with text the words taken and the white space around them.
 
-    A document with runs taken twice gives a second row holding those; one of
+    A document taken whole has its text unchanged.  One with runs taken twice gives a second row holding those; one of
     which nothing is taken gives none.  n_chars, if there, is the new text's length.
     Every row is a document of its own, also where doc_ids repeat or are null.
     """
@@ -161,11 +163,11 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0) -> Dat
     plan = draw(own.select(F.col("id").alias("doc_id"), "row.source", "row.text"), block_words, seed).where(F.size("pieces") > 0)
     rows = (
         own.join(plan.select(F.col("doc_id").alias("id"), "pieces"), "id")
-        .withColumn("words", F.regexp_extract_all("row.text", F.lit(WORD), F.lit(0)))
+        .withColumn("words", F.regexp_extract_all("row.text", F.lit(SPACED_WORD), F.lit(0)))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.array_max(F.transform("pieces", lambda p: F.size(p["shards"]))))))
     )
     chosen = F.filter("pieces", lambda p: F.size(p["shards"]) >= F.col("copy"))
-    text = F.array_join(F.flatten(F.transform(chosen, lambda p: F.slice("words", p["word"].cast("int") + 1, p["words"].cast("int")))), " ")
+    text = F.array_join(F.flatten(F.transform(chosen, lambda p: F.slice("words", p["word"].cast("int") + 1, p["words"].cast("int")))), "")
     made = {"text": F.col("text")}
     if "n_chars" in docs.columns:
         made["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)

@@ -203,3 +203,9 @@ def test_documents_that_share_an_id_all_count(spark):
     # the only source is taken one and a half times, so every document is there at least once
     mix = mixing.mixed(table, block_words=8).collect()
     assert {(r.doc_id, r.text) for r in mix} >= {(i, t) for i, t, _ in rows[:9]}
+
+
+def test_mix_keeps_white_space(spark):
+    texts = ["\n  def f(x):\n\treturn  x\r\n\n", "one\n\ntwo   three ", "é\x0b字\u00a0a\n b"]
+    table = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.text for r in mixing.mixed(table, block_words=64).collect()} == set(texts)
