@@ -31,17 +31,25 @@ def runs(sorted_parts: np.ndarray) -> Iterator[tuple[int, int, int]]:
             yield int(sorted_parts[begin]), begin, end
 
 
-def repeated_names(names: DataFrame) -> DataFrame:
-    """For every chunk, its anchor names that occur more than once anywhere."""
+#: Set in a name that occurs very often; names without their chunk leave the high bits free.
+FREQUENT = np.uint64(1 << 63)
+
+
+def repeated_names(names: DataFrame, often: int | None = None) -> DataFrame:
+    """For every chunk, its anchor names that occur more than once anywhere, with FREQUENT set if more than ``often`` times."""
 
     def run(table: pa.Table) -> pa.Table:
         packed = np.sort(np.frombuffer(b"".join(table["names"].to_pylist()), np.uint64))
         name = packed >> CHUNK_BITS
-        same = name[1:] == name[:-1]
-        packed = np.unique(packed[np.append(same, False) | np.append(False, same)])
+        times = np.diff(np.concatenate([[0], np.flatnonzero(name[1:] != name[:-1]) + 1, [len(name)]]))
+        times = np.repeat(times, times)
+        once = (times > 1) & np.append(True, packed[1:] != packed[:-1])[: len(packed)]
+        packed, times = packed[once], times[once]
         chunk = packed & CHUNK_MASK
         order = np.argsort(chunk, kind="stable")
         packed, rows = packed[order] >> CHUNK_BITS, list(runs(chunk[order]))
+        if often is not None:
+            packed[times[order] > often] |= FREQUENT
         return pa.table(
             {
                 "chunk": pa.array([c for c, _, _ in rows], pa.int32()),

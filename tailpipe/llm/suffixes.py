@@ -10,6 +10,8 @@ be sorted at all:
    is unique ends there: nothing around it repeats.
 2. Around the others, names are doubled on up to the threshold length and sorted again
    together with the documents they come from.  That gives the first document of each string.
+   Around an anchor found in very many documents, each string is sorted by its own name,
+   so that no range has to take all that surrounds it.
 3. Every document drops the bytes covered by strings that an earlier one has.
 
 Names travel packed in binary columns, by ranges of names one way and by chunks of
@@ -24,10 +26,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, SCRAMBLE, ranges_of, repeated_names, runs
+from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, FREQUENT, SCRAMBLE, ranges_of, repeated_names, runs
 from tailpipe.llm.words import blocks, mix, windows
 from tailpipe.sources.workdir import shared_dir
 
@@ -35,6 +38,8 @@ LENGTH = 50
 ANCHOR = 20
 #: Text of one chunk of documents, and text whose names are sorted at once.
 CHUNK_BYTES, RANGE_BYTES = 3 << 20, 3 << 20
+#: Anchors that occur more often have the strings around them spread over all ranges.
+OFTEN = 5_000
 #: Text whose anchors are packed together.
 BATCH_BYTES = 6 << 20
 #: Never part of UTF-8; stands between documents so that no string crosses them.
@@ -151,58 +156,115 @@ def _row_windows(rows: np.ndarray, length: int) -> np.ndarray:
     return names.reshape(rows.shape)[:, : rows.shape[1] - length + 1].copy()
 
 
+def _strings(rows: np.ndarray, length: int) -> np.ndarray:
+    """Names of the strings of ``length`` bytes in each row of text around an anchor; 0 for one over a gap.
+
+    A string over a gap belongs to no document; the anchor never holds a gap.
+    """
+    reach, width = length - ANCHOR, length - ANCHOR + 1
+    names, gap, offset = _row_windows(rows, length), rows == GAP, np.arange(width)
+    before = np.where(gap[:, :reach].any(1), reach - np.argmax(gap[:, :reach][:, ::-1], 1), 0)
+    after = np.where(gap[:, length:].any(1), np.argmax(gap[:, length:], 1) + 1, width)
+    names[(offset < before[:, None]) | (offset >= after[:, None])] = 0
+    return names
+
+
+def _first_and_last(names: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every different name but 0, in order, with the least of its ``first`` and the largest of its ``last``."""
+    order = np.argsort(names)
+    order = order[np.searchsorted(names[order], 1) :]
+    names = names[order]
+    at = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
+    if not len(at):
+        return names, first[:0], last[:0]
+    return names[at], np.minimum.reduceat(first[order], at), np.maximum.reduceat(last[order], at)
+
+
 def _surroundings(docs: DataFrame, repeated: DataFrame, length: int, ranges: int) -> DataFrame:
-    """The bytes around every repeated anchor, once for each chunk and different surroundings."""
+    """The bytes around every repeated anchor, once for each chunk and different surroundings.
+
+    For frequent anchors the names of the strings in them instead, once for each chunk, with
+    the first and the last document among those whose surroundings are new in the chunk.
+    """
 
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         rows: list[tuple] = []
         if left.num_rows and right.num_rows:
             chunk = Chunk(left, length)
-            known = np.sort(np.frombuffer(b"".join(right["names"].to_pylist()), np.uint64))
+            known = np.frombuffer(b"".join(right["names"].to_pylist()), np.uint64)
+            known = known[np.argsort(known & ~FREQUENT)]
+            frequent, known = known >= FREQUENT, known & ~FREQUENT
             names = chunk.anchors.names >> CHUNK_BITS
             at = np.minimum(np.searchsorted(known, names), len(known) - 1)
             alive = np.flatnonzero(known[at] == names)
             # anchors come in the order of documents, so the first of equal surroundings is the earliest
             context, first = np.unique(chunk.anchors.around[alive], return_index=True)
-            which = alive[first]
+            spread = frequent[at[alive[first]]]
+            which = alive[first][spread]
+            parts = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2)]
+            for begin in range(0, len(which), 1_024):
+                some = which[begin : begin + 1_024]
+                owner = np.repeat(chunk.owner[some], length - ANCHOR + 1)
+                parts.append(_first_and_last(_strings(chunk.text_around(some), length).ravel(), owner, owner))
+            strings = _first_and_last(*map(np.concatenate, zip(*parts)))
+            for value, a, b in runs(ranges_of(strings[0], ranges)):
+                rows.append((left["chunk"][0].as_py(), value, None, None, None, *(s[a:b].tobytes() for s in strings)))
+            context, which = context[~spread], alive[first][~spread]
             part = ranges_of(chunk.anchors.names[which], ranges)
             order = np.argsort(part, kind="stable")
             for value, a, b in runs(part[order]):
                 own = order[a:b]
                 text = chunk.text_around(which[own]).tobytes()
                 packed = pa.compress(text, codec="zstd", asbytes=True)
-                rows.append((left["chunk"][0].as_py(), value, context[own].tobytes(), chunk.owner[which[own]].tobytes(), packed))
-        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-        columns = list(zip(*rows)) or [()] * 5
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["chunk", "range", "contexts", "owners", "text"])
+                rows.append((left["chunk"][0].as_py(), value, context[own].tobytes(), chunk.owner[which[own]].tobytes(), packed, None, None, None))
+        kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 6]
+        columns = list(zip(*rows)) or [()] * 8
+        names = ["chunk", "range", "contexts", "owners", "text", "strings", "first", "last"]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
     return (
         docs.groupBy("chunk")
         .cogroup(repeated.groupBy("chunk"))
-        .applyInArrow(run, "chunk int, range int, contexts binary, owners binary, text binary")
+        .applyInArrow(run, "chunk int, range int, contexts binary, owners binary, text binary, strings binary, first binary, last binary")
     )
 
 
 def _repeats(surroundings: DataFrame, length: int) -> DataFrame:
-    """For each chunk and surroundings, a bit for every string in them that an earlier document has."""
-    reach, width = length - ANCHOR, length - ANCHOR + 1
-    span = reach + length
+    """For each chunk and surroundings, a bit for every string in them that an earlier document has.
+
+    For each chunk and string around a frequent anchor, the first document that has it, if others may follow.
+    """
+    width = length - ANCHOR + 1
+    span = length - ANCHOR + length
+
+    def spread(table: pa.Table) -> list[tuple]:
+        if not table.num_rows:
+            return []
+        names, first, last = (np.frombuffer(b"".join(table[c].to_pylist()), k) for c, k in (("strings", np.uint64), ("first", np.int64), ("last", np.int64)))
+        every, earliest, _ = _first_and_last(names, first, last)
+        earliest = earliest[np.searchsorted(every, names)]
+        rows, ends = [], np.cumsum([len(s) // 8 for s in table["strings"].to_pylist()])
+        for chunk, begin, end in zip(table["chunk"].to_pylist(), [0, *ends[:-1].tolist()], ends.tolist()):
+            some = begin + np.flatnonzero(earliest[begin:end] < last[begin:end])
+            if len(some):
+                rows.append((chunk, None, None, names[some].tobytes(), earliest[some].tobytes()))
+        return rows
 
     def run(table: pa.Table) -> pa.Table:
+        found = spread(table.filter(pc.is_valid(table["strings"])))
+        table = table.filter(pc.is_valid(table["contexts"]))
+        found += around(table) if table.num_rows else []
+        columns = list(zip(*found)) or [()] * 5
+        kinds = [pa.int32(), *[pa.binary()] * 4]
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["chunk", "contexts", "bits", "strings", "first"])
+
+    def around(table: pa.Table) -> list[tuple]:
         names, owners, sizes = [], [], []
         for own, packed in zip(table["owners"].to_pylist(), table["text"].to_pylist()):
             ids = np.frombuffer(own, np.int64)
             text = np.frombuffer(pa.decompress(packed, len(ids) * span, "zstd"), np.uint8).reshape(-1, span)
             for begin in range(0, len(ids), 1_024):
-                rows = text[begin : begin + 1_024]
-                part = _row_windows(rows, length)
-                # a string over a gap belongs to no document; the anchor never holds a gap
-                gap = rows == GAP
-                before = np.where(gap[:, :reach].any(1), reach - np.argmax(gap[:, :reach][:, ::-1], 1), 0)
-                after = np.where(gap[:, length:].any(1), np.argmax(gap[:, length:], 1) + 1, width)
-                offset = np.arange(width)
-                part[(offset < before[:, None]) | (offset >= after[:, None])] = 0
-                names.append(part)
+                names.append(_strings(text[begin : begin + 1_024], length))
             owners.append(ids)
             sizes.append(len(ids))
         owner = np.concatenate(owners)
@@ -220,11 +282,10 @@ def _repeats(surroundings: DataFrame, length: int) -> DataFrame:
         for chunk, contexts, begin, end in zip(table["chunk"].to_pylist(), table["contexts"].to_pylist(), ends - sizes, ends):
             some = bits[begin:end].any(1)
             if some.any():
-                rows.append((chunk, np.frombuffer(contexts, np.uint64)[some].tobytes(), bits[begin:end][some].tobytes()))
-        columns = list(zip(*rows)) or [()] * 3
-        return pa.table([pa.array(c, k) for c, k in zip(columns, [pa.int32(), pa.binary(), pa.binary()])], ["chunk", "contexts", "bits"])
+                rows.append((chunk, np.frombuffer(contexts, np.uint64)[some].tobytes(), bits[begin:end][some].tobytes(), None, None))
+        return rows
 
-    return surroundings.groupBy("range").applyInArrow(run, "chunk int, contexts binary, bits binary")
+    return surroundings.groupBy("range").applyInArrow(run, "chunk int, contexts binary, bits binary, strings binary, first binary")
 
 
 def _copies(chunk: Chunk) -> np.ndarray:
@@ -250,6 +311,8 @@ def _kept(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
         _, first, at = np.unique(context, return_index=True, return_inverse=True)
         earlier = chunk.owner[first][at] < chunk.owner
         bits = np.zeros((len(context), width), bool)
+        spread = right.filter(pc.is_valid(right["strings"]))
+        right = right.filter(pc.is_valid(right["contexts"]))
         if right.num_rows:
             known = np.frombuffer(b"".join(right["contexts"].to_pylist()), np.uint64)
             marks = np.frombuffer(b"".join(right["bits"].to_pylist()), np.uint8).reshape(len(known), -1)
@@ -261,6 +324,17 @@ def _kept(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
         begins = np.zeros(len(chunk.data), bool)
         for offset in range(width):
             begins[position[bits[:, offset]] - chunk.reach + offset] = True
+        if spread.num_rows:
+            known = np.frombuffer(b"".join(spread["strings"].to_pylist()), np.uint64)
+            first = np.frombuffer(b"".join(spread["first"].to_pylist()), np.int64)
+            order = np.argsort(known)
+            known, first = known[order], first[order]
+            for begin in range(0, len(chunk.data) - length + 1, PIECE):
+                every = windows(chunk.data[begin : begin + PIECE + length - 1].astype(np.uint64), length)
+                at = np.minimum(np.searchsorted(known, every), len(known) - 1)
+                hit = np.flatnonzero(known[at] == every)
+                owner = chunk.ids[np.maximum(np.searchsorted(chunk.starts, hit + begin, "right") - 1, 0)]
+                begins[begin + hit[first[at[hit]] < owner]] = True
         # surroundings shared as a whole may hold gaps; strings over a gap are no strings
         gaps = np.cumsum(chunk.data == GAP, dtype=np.int32)
         begins[1 : -length + 1] &= gaps[length:] == gaps[:-length]
@@ -282,14 +356,14 @@ def _kept(docs: DataFrame, repeats: DataFrame, length: int) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, often: int = OFTEN) -> DataFrame:
     """Every document without the bytes covered by a ``length``-byte string that also starts in an earlier one.
 
     ``docs`` has doc_id and text; the order of documents is that of doc_id.  One row per
     row: doc_id, n_bytes, n_removed, n_spans (runs removed) and kept, the bytes left.  A null text is empty.
     Overlaps count, and strings are judged on the texts as given.  Rows that share a doc_id
     are as one document, in which nothing repeats; ``copy`` numbers them from 1 by the MD5 digest of
-    their texts.  Rows without a doc_id are left out.
+    their texts.  Rows without a doc_id are left out.  ``often`` changes only how the work is spread.
     """
     if length <= ANCHOR:
         raise ValueError(f"length must be over {ANCHOR}")
@@ -298,7 +372,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks, ranges = min(1 + size // CHUNK_BYTES, 1 << int(CHUNK_BITS)), 1 + size // RANGE_BYTES
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int"))
-    repeated = repeated_names(_anchor_names(docs, length, chunks, ranges))
+    repeated = repeated_names(_anchor_names(docs, length, chunks, ranges), often)
     return _kept(docs, _repeats(_surroundings(docs, repeated, length, ranges), length), length)
 
 

@@ -59,7 +59,9 @@ def test_repeated_bytes(docs, empty):
             if first.setdefault(data[p : p + 50], doc_id) < doc_id:
                 gone.update(range(p, p + 50))
         expected[doc_id] = (len(data), len(gone), bytes(x for i, x in enumerate(data) if i not in gone))
-    assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in suffixes.without_repeats(docs).collect()} == expected
+    for often in (suffixes.OFTEN, 3, 0):
+        found = suffixes.without_repeats(docs, often=often).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == expected
     assert suffixes.without_repeats(empty).count() == 0
 
 
@@ -209,3 +211,16 @@ def test_mix_keeps_white_space(spark):
     texts = ["\n  def f(x):\n\treturn  x\r\n\n", "one\n\ntwo   three ", "é\x0b字\u00a0a\n b"]
     table = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     assert {r.text for r in mixing.mixed(table, block_words=64).collect()} == set(texts)
+
+
+def test_surroundings_of_a_frequent_passage_are_spread(spark):
+    rng = random.Random(9)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = text(60)
+    table = spark.createDataFrame([(i, text(100) + passage + text(100), i % 4) for i in range(400)], "doc_id long, text string, chunk int")
+    repeated = suffixes.repeated_names(suffixes._anchor_names(table, 50, 4, 64), 100)
+    sizes = [0] * 64
+    for r in suffixes._surroundings(table, repeated, 50, 64).collect():
+        sizes[r.range] += len(r.owners or r.strings) // 8
+    # the passage alone gives each of its anchors 400 different surroundings
+    assert sum(sizes) > 400 and max(sizes) < 400
