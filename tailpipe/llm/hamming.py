@@ -23,6 +23,8 @@ THRESHOLD = 0.95
 SAMPLE_VECTORS, ROUNDS = 4_096, 50
 #: Chance that a pair just at the threshold meets in no table.
 MISS = 0.005
+#: With more tables than this, each uses fewer bits instead; without any bits, all vectors are compared.
+MOST_TABLES = 256
 #: Vectors that a table should put together by chance, and vectors compared with as many in one task.
 BUCKET, BLOCK = 256, 2_048
 
@@ -64,17 +66,28 @@ def rotation(sample: np.ndarray, bits: int = 64, seed: int = 7) -> tuple[np.ndar
     return mean, np.concatenate(parts, 1)
 
 
-def tables_for(count: int, threshold: float, seed: int = 11) -> np.ndarray:
-    """The bits each table uses: more for more vectors, in as many tables as the miss chance asks for."""
+def widest_angle(threshold: float, shortest: float) -> float:
+    """The largest angle, seen from the mean, of two unit vectors with a cosine of ``threshold``.
+
+    Both are at least ``shortest`` away from the mean; the closer they are to it, the wider the angle.
+    """
+    apart = math.sqrt(max(2 - 2 * threshold, 0))
+    return 2 * math.asin(min(1, apart / (2 * shortest))) if shortest > 0 else math.pi
+
+
+def tables_for(count: int, angle: float, seed: int = 11) -> np.ndarray:
+    """A mask of the bits each table uses: more for more vectors, in as many tables as the miss chance asks for."""
     width = min(48, max(6, round(math.log2(max(count, 2) / BUCKET))))
-    meet = (1 - math.acos(threshold) / math.pi) ** width
-    tables = math.ceil(math.log(MISS) / math.log1p(-meet))
+    same = 1 - angle / math.pi
+    while width and (1 - same**width) ** MOST_TABLES > MISS:
+        width -= 1
+    tables = math.ceil(math.log(MISS) / math.log1p(-(same**width))) if width and same < 1 else 1
     rng = np.random.default_rng(seed)
-    return np.stack([rng.permutation(64)[:width] for _ in range(tables)])
+    return np.array([sum(1 << int(bit) for bit in rng.permutation(64)[:width]) for _ in range(tables)], np.uint64).view(np.int64)
 
 
-def _compare(ids, vectors, keys, side, table: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each vector first met in ``table``, and a label that is equal where those links connect."""
+def _compare(ids, vectors, codes, side, earlier: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Links of each vector that met in no ``earlier`` table, and a label that is equal where those links connect."""
     links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for begin in range(0, len(ids), 256):
         close = vectors[begin : begin + 256] @ vectors.T >= threshold
@@ -84,8 +97,8 @@ def _compare(ids, vectors, keys, side, table: int, threshold: float) -> tuple[np
         if side is not None:
             keep &= side[i] != side[j]
         i, j = i[keep], j[keep]
-        for earlier in range(table):
-            new = keys[i, earlier] != keys[j, earlier]
+        for mask in earlier:
+            new = (codes[i] ^ codes[j]) & mask != 0
             i, j = i[new], j[new]
         links += np.bincount(i, minlength=len(ids))
         for row in np.unique(i):
@@ -110,19 +123,21 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     if count < 2:
         return nothing.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()
-    mean, turn = rotation(unit(sample["embedding"].combine_chunks()))
-    bits = tables_for(count, threshold)
+    some = unit(sample["embedding"].combine_chunks())
+    mean, turn = rotation(some)
+    masks = tables_for(count, widest_angle(threshold, float(np.linalg.norm(some - mean, axis=1).min())))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 signs = (unit(batch.column(1)) - mean) @ turn >= 0
-                keys = (signs[:, bits] * (1 << np.arange(bits.shape[1], dtype=np.int64))).sum(2)
-                at = pa.array(np.arange(len(keys) + 1) * len(bits), pa.int32())
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(at, pa.array(keys.ravel()))], ["vec_id", "embedding", "keys"])
+                codes = np.packbits(signs, axis=1, bitorder="little").view("<i8").ravel()
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes)], ["vec_id", "embedding", "code"])
 
     kind = good.schema["embedding"].dataType.simpleString()
-    met = good.mapInArrow(encode, f"vec_id long, embedding {kind}, keys array<long>").select("*", F.posexplode("keys").alias("table", "key"))
+    coded = good.mapInArrow(encode, f"vec_id long, embedding {kind}, code long")
+    tables = F.posexplode(F.array(*(F.lit(int(m)).cast("long") for m in masks))).alias("table", "mask")
+    met = coded.select("*", tables).withColumn("key", F.col("code").bitwiseAND(F.col("mask"))).drop("mask")
     sizes = met.groupBy("table", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("size")).where("size > 1")
     block = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     dealt = (
@@ -135,11 +150,11 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     def compare(rows: pa.Table) -> pa.Table:
         ids, side = rows["vec_id"].to_numpy(), rows["block"].to_numpy()
-        keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        codes = rows["code"].to_numpy()
         apart = side if side.min() < side.max() else None
         if apart is None and rows["low"][0].as_py() != rows["high"][0].as_py():
             return pa.table({"vec_id": ids[:0], "links": ids[:0], "to": ids[:0]})
-        links, label = _compare(ids, unit(rows["embedding"].combine_chunks()), keys, apart, rows["table"][0].as_py(), threshold)
+        links, label = _compare(ids, unit(rows["embedding"].combine_chunks()), codes, apart, masks[: rows["table"][0].as_py()], threshold)
         some = links > 0
         return pa.table({"vec_id": ids[some], "links": links[some], "to": ids[label][some]})
 

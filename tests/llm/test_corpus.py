@@ -224,3 +224,18 @@ def test_surroundings_of_a_frequent_passage_are_spread(spark):
         sizes[r.range] += len(r.owners or r.strings) // 8
     # the passage alone gives each of its anchors 400 different surroundings
     assert sum(sizes) > 400 and max(sizes) < 400
+
+
+def test_near_vectors_with_a_common_direction(spark):
+    rng = np.random.default_rng(6)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    common = unit(rng.normal(size=(1, 64)))
+    points = unit(0.85**0.5 * common + 0.15**0.5 * unit(rng.normal(size=(1_500, 64))))
+    aside = rng.normal(size=(500, 64))
+    aside = unit(aside - (aside * points[:500]).sum(1, keepdims=True) * points[:500])
+    x = np.concatenate([points, 0.952 * points[:500] + (1 - 0.952**2) ** 0.5 * aside]).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(x)], "vec_id long, embedding array<float>")
+    exact = unit(x.astype(float))
+    links = (exact @ exact.T >= 0.95).sum(1) - 1
+    found = {r.vec_id: r.n_links for r in hamming.near_vectors(table).collect()}
+    assert all(found[i] <= n for i, n in enumerate(links)) and sum(found.values()) >= 0.99 * links.sum() >= 990
