@@ -68,6 +68,10 @@ class Files:
         """Set ``p``'s modification time (milliseconds since the epoch)."""
         self._fs.setTimes(self._Path(p), millis, -1)
 
+    def modified(self, p: str) -> int:
+        """``p``'s modification time (milliseconds since the epoch)."""
+        return int(self._fs.getFileStatus(self._Path(p)).getModificationTime())
+
     def read_text(self, p: str) -> str:
         stream = self._fs.open(self._Path(p))
         try:

@@ -16,7 +16,7 @@ from tailpipe.sources.monthly_files import MissingMonthFilesError, scan_months
 
 def _write_file(spark, folder, name, rows, schema):
     tmp = f"{folder}/_w_{name}"
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(tmp)
     part = [n for n in fs.list_names(spark, tmp) if n.endswith(".parquet")][0]
     fs.rename(spark, f"{tmp}/{part}", f"{folder}/{name}")
 
@@ -215,10 +215,13 @@ def test_command_line_refresh(spark, landing, scratch, capsys):
     main(args)
     out = capsys.readouterr().out
     assert out.count("yellow") == 2 and out.count("green") == 2
+    from tailpipe.plans.loading import replaced_data, stored_trips
     from tailpipe.sources import stage_store
 
-    assert stage_store.read_current(spark, f"{scratch}/wh/enriched_trips").count() == 10
-    assert stage_store.current_version(spark, f"{scratch}/wh/enriched_trips") == 2
+    assert stored_trips(spark, f"{scratch}/wh").count() == 10
+    # the second run found nothing to do
+    assert stage_store.current_version(spark, f"{scratch}/wh/enriched_trips") == 1
+    assert [path.rsplit("/", 2)[1] for path in replaced_data(spark, f"{scratch}/wh")] == ["emission_factors"] * 2
 
 
 def test_work_folders_come_from_the_session_checkpoint_dir(spark):
@@ -228,3 +231,48 @@ def test_work_folders_come_from_the_session_checkpoint_dir(spark):
     assert base == spark.sparkContext.getCheckpointDir()
     a, b = run_dir(spark, "job"), run_dir(spark, "job")
     assert a != b and a.startswith(base) and b.startswith(base)
+
+
+def test_refresh_redoes_only_what_changed(spark, landing, scratch):
+    from tailpipe.plans import loading
+    from tailpipe.sources import month_store
+
+    csv, root = f"{scratch}/factors.csv", f"{scratch}/wh"
+    header = "vehicle_type,fuel_type,mpg_city,mpg_highway,co2_grams_per_mile,vehicle_year_avg\n"
+    with open(csv, "w") as f:
+        f.write(header + "yellow_taxi,gasoline,25,32,380,2018\ngreen_taxi,gasoline,28,36,350,2019\n")
+    fs.delete(spark, f"{landing}/yellow_tripdata_2024-04.parquet")
+    run = lambda: loading.refresh(spark, landing, csv, root, start="2024-01", end="2024-06", complete=False).collect()
+    trips = lambda: sorted((r.fleet, r.pickup_ts, r.trip_distance) for r in loading.stored_trips(spark, root).collect())
+    folders = lambda name: month_store.current(spark, f"{root}/{name}").folders
+    run()
+    first, before = trips(), folders("enriched_trips")
+
+    # April brings a late trip of March and one that January's file has too; January comes again without its first trip
+    kept = (1, *_trip(1, 6, 2.5), 12.0)
+    _write_file(spark, landing, "yellow_tripdata_2024-04.parquet", [(2, *_trip(3, 31, 4.0), 15.0), kept], YELLOW)
+    fs.delete(spark, f"{landing}/yellow_tripdata_2024-01.parquet")
+    _write_file(spark, landing, "yellow_tripdata_2024-01.parquet", [kept], YELLOW)
+    run()
+    gone, late = ("yellow", _trip(1, 5, 0)[0], 1.5), ("yellow", _trip(3, 31, 0)[0], 4.0)
+    assert trips() == sorted([t for t in first if t != gone] + [late])
+    after = folders("enriched_trips")
+    assert {part for part in after if after[part] != before[part]} == {("yellow", 202401), ("yellow", 202403)}
+
+    # the trip stays while one file holds it, and goes with the last
+    fs.delete(spark, f"{landing}/yellow_tripdata_2024-01.parquet")
+    _write_file(spark, landing, "yellow_tripdata_2024-01.parquet", [], YELLOW)
+    run()
+    assert ("yellow", _trip(1, 6, 0)[0], 2.5) in trips()
+    fs.delete(spark, f"{landing}/yellow_tripdata_2024-04.parquet")
+    _write_file(spark, landing, "yellow_tripdata_2024-04.parquet", [], YELLOW)
+    run()
+    assert not [t for t in trips() if t[0] == "yellow" and t[1].month == 1]
+
+    # only the fleet whose factor changes is made again
+    now = folders("enriched_trips")
+    with open(csv, "w") as f:
+        f.write(header + "yellow_taxi,gasoline,25,32,380,2018\ngreen_taxi,gasoline,28,36,360,2019\n")
+    restated = loading.restate_factors(spark, csv, root).collect()
+    assert {r.fleet: round(r.new_co2 / r.old_co2, 6) for r in restated} == {"yellow": 1.0, "green": round(360 / 350, 6)}
+    assert {fleet for (fleet, month), path in folders("enriched_trips").items() if now[fleet, month] != path} == {"green"}
