@@ -32,18 +32,28 @@ def exact_quantiles(
     """One row per group with non-null values: ``by``, optionally the count of
     values, and one column per quantile (named ``names``)."""
     names = names or [f"q{q}" for q in quantiles]
-    v = F.col(value).cast("double")
+    return quantiles_of_counts(value_counts(df.where(F.col(value).isNotNull()), by, value), quantiles, names, count_name)
+
+
+def value_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """(key, v, c, range), stored: how often each group has each value, a null too, dealt in order over ranges."""
     shared_dir(df.sparkSession)
-    # A group is one struct, so that null keys match each other in the joins below.
-    counts = (
-        df.where(v.isNotNull())
-        .groupBy(F.struct(*by).alias("key"), v.alias("v"))
+    # A group is one struct, so that null keys match each other in later joins.
+    return (
+        df.groupBy(F.struct(*by).alias("key"), F.col(value).cast("double").alias("v"))
         .agg(F.count(F.lit(1)).alias("c"))
         .repartitionByRange("key", "v")
         .withColumn("range", F.spark_partition_id())
         .checkpoint()
     )
 
+
+def quantiles_of_counts(
+    counts: DataFrame, quantiles: Sequence[float], names: Sequence[str], count_name: str | None = None
+) -> DataFrame:
+    """The quantiles of values counted by :func:`value_counts`, nulls left out; a row per group with values."""
+    counts = counts.where("v IS NOT NULL")
+
     earlier = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = counts.groupBy("key", "range").agg(F.sum("c").alias("held")).select(
         "key", "range", "held",

@@ -113,12 +113,9 @@ def top_emitting_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_trip(enriched: DataFrame) -> DataFrame:
-    """The trip of ``enriched`` with the most CO2 per fleet."""
+    """The trip of ``enriched`` with the most CO2 per fleet; any of those tied on CO2 and pickup."""
     e = enriched.where(F.col("trip_co2_kgs").isNotNull())
-    # Rows tied on CO2 and pickup are equally right; ordering them by every
-    # other column makes the choice repeatable.
-    rest = [F.asc_nulls_last(c) for c in ENRICHED_OUTPUT_COLUMNS if c not in ("fleet", "trip_co2_kgs", "pickup_ts")]
-    return top_rows(e, 1, co2_order() + rest).select(*ENRICHED_OUTPUT_COLUMNS)
+    return top_rows(e, 1, co2_order()).select(*ENRICHED_OUTPUT_COLUMNS)
 
 
 def top_k_emitting_trips(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

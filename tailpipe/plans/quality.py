@@ -18,7 +18,7 @@ from tailpipe.functions.rules import default_rules
 from tailpipe.functions.trip import duration_seconds, month_of_year, pickup_year
 from tailpipe.operators.calendar import in_years, month_grid
 from tailpipe.operators.cleaning import content_columns
-from tailpipe.operators.quantiles import exact_quantiles
+from tailpipe.operators.quantiles import quantiles_of_counts, value_counts
 from tailpipe.plans.common import clean_trip_rows, raw_trips, with_trip_stages
 from tailpipe.schema import DEFAULT_FLEETS, SOURCE_FILE, TRIP_COLUMN_NAMES
 from tailpipe.sources.tables import read_fleet_table
@@ -42,16 +42,21 @@ def file_month(name: F.Column) -> F.Column:
 def distance_profile(raw: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: rows, null distances, mean, exact median and sample deviation
     of trip_distance (NaN counts as a value and sorts above every number)."""
-    d = F.col("trip_distance")
-    basic = raw.groupBy(*by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.count_if(d.isNull()).cast("bigint").alias("n_null_distance"),
-        F.avg(d).alias("avg_distance"),
-        F.stddev_samp(d).alias("stddev_distance"),
+    # the trips are read once, to count their distances; all figures come from the counts
+    counts = value_counts(raw, by, "trip_distance")
+    n, held = F.sum(F.when(F.col("v").isNotNull(), F.col("c"))), F.col("v") * F.col("c")
+    basic = counts.groupBy("key").agg(
+        F.sum("c").alias("n_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("c"))), F.lit(0)).alias("n_null_distance"),
+        n.alias("n"),
+        (F.sum(held) / n).alias("avg_distance"),
     )
-    median = exact_quantiles(raw.select(*by, "trip_distance"), by, "trip_distance", [0.5], ["median_distance"],
-                             count_name=None)
-    return basic.join(median, list(by), "left")
+    off = F.col("v") - F.col("avg_distance")
+    spread = counts.join(basic, "key").groupBy("key").agg(F.sum(off * off * F.col("c")).alias("squares"))
+    median = quantiles_of_counts(counts, [0.5], ["median_distance"])
+    deviation = F.when(F.col("n") > 1, F.sqrt(F.col("squares") / (F.col("n") - 1)))
+    figures = basic.join(spread, "key").select("key.*", "n_rows", "n_null_distance", "avg_distance", deviation.alias("stddev_distance"))
+    return figures.join(median, list(by), "left")
 
 
 def distance_profile_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,3 +43,14 @@ def test_top_k_limits_before_the_shuffle(spark, sf01):
 def test_out_of_span_filter_reaches_the_scan(spark, sf01):
     p = plan(quality.out_of_span_pickups(spark, sf01))
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in p or "tpep_pickup_datetime" in p.split("PushedFilters")[1]
+
+
+def test_distance_profile_reads_the_trips_once(spark, sf01):
+    p = plan(quality.distance_profile_by_file(spark, sf01))
+    assert "FileScan parquet" not in p
+
+
+def test_top_trip_orders_by_co2_and_pickup_alone(spark, sf01):
+    p = plan(emissions.top_emitting_trip(spark, sf01))
+    orders = [line for line in p.splitlines() if "WindowGroupLimit" in line or "Sort [" in line]
+    assert orders and all("dropoff_ts" not in line for line in orders)
