@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, SCRAMBLE, ranges_of, repeated_names, runs
+from tailpipe.llm.packed import CHUNK_BITS, PACKED, SCRAMBLE, packed_names, ranges_of, repeated_names, runs
 from tailpipe.llm.words import Texts, Words, blocks, inside, windows, words
 from tailpipe.sources.workdir import shared_dir
 
@@ -48,21 +48,16 @@ def landmarks(w: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _landmark_names(docs: DataFrame, length: int, ranges: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk, found = batch.column(0).to_numpy().astype(np.uint64), []
+            chunk, found = batch.column(0).to_numpy(), [(np.zeros(0, np.uint64), np.zeros(0, np.int32))]
             for block in blocks(batch.column(1)):
                 w = words(block)
                 names, _, place = landmarks(w, length)
                 place = np.unique(place)
                 owner = np.searchsorted(w.bounds, place, "right") - 1 + block.first
-                found.append((names[place] & ~CHUNK_MASK) | chunk[owner])
-            packed = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-            rows = list(runs(ranges_of(packed, ranges)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r for r, _, _ in rows], pa.int32()), pa.array([packed[a:b].tobytes() for _, a, b in rows], pa.binary())],
-                ["range", "names"],
-            )
+                found.append((names[place], chunk[owner]))
+            yield packed_names(*map(np.concatenate, zip(*found)), ranges)
 
-    return docs.select("chunk", "text").mapInArrow(run, "range int, names binary")
+    return docs.select("chunk", "text").mapInArrow(run, PACKED)
 
 
 def _whole(table: pa.Table) -> Texts:
@@ -156,7 +151,7 @@ def without_repeated_words(docs: DataFrame, length: int = EDGE_WORDS) -> DataFra
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, ranges = min(1 + size // CHUNK_BYTES, 1 << int(CHUNK_BITS)), 1 + size // RANGE_BYTES
+    chunks, ranges = 1 + int(size / CHUNK_BYTES), 1 + size // RANGE_BYTES
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int"))
     repeated = repeated_names(_landmark_names(docs, length, ranges))
     return _kept(docs, _repeated_edges(_edges(docs, repeated, length, ranges)), length)

@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tailpipe.llm.packed import CHUNK_BITS, CHUNK_MASK, FREQUENT, SCRAMBLE, ranges_of, repeated_names, runs
+from tailpipe.llm.packed import CHUNK_BITS, FREQUENT, PACKED, SCRAMBLE, packed_names, ranges_of, repeated_names, runs
 from tailpipe.llm.words import blocks, mix, windows
 from tailpipe.sources.workdir import shared_dir
 
@@ -106,25 +106,20 @@ def _longer(names: np.ndarray, size: int, length: int) -> np.ndarray:
     return mix(names[: len(names) - length + size], names[length - size :]) if size < length else names
 
 
-def _anchor_names(docs: DataFrame, length: int, chunks: int, ranges: int) -> DataFrame:
-    """Names of all anchors with their chunks in the low bits, by range."""
+def _anchor_names(docs: DataFrame, length: int, ranges: int) -> DataFrame:
+    """Names of all anchors with their chunks, by range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunk = batch.column(0).to_numpy().astype(np.uint64)
+            chunk = batch.column(0).to_numpy()
             for block in blocks(batch.column(1), BATCH_BYTES):
                 texts = [block.data[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:])]
                 data, starts = _joined(texts, length)
                 found = anchors(data, length)
                 owner = np.searchsorted(starts, found.position, "right") - 1 + block.first
-                packed = np.sort((found.names & ~CHUNK_MASK) | chunk[owner])
-                rows = list(runs(ranges_of(packed, ranges)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r for r, _, _ in rows], pa.int32()), pa.array([packed[a:b].tobytes() for _, a, b in rows], pa.binary())],
-                    ["range", "names"],
-                )
+                yield packed_names(found.names, chunk[owner], ranges)
 
-    return docs.select("chunk", "text").mapInArrow(run, "range int, names binary")
+    return docs.select("chunk", "text").mapInArrow(run, PACKED)
 
 
 class Chunk:
@@ -370,9 +365,9 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, often: int = OFTEN) -
     shared_dir(docs.sparkSession)
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks, ranges = min(1 + size // CHUNK_BYTES, 1 << int(CHUNK_BITS)), 1 + size // RANGE_BYTES
+    chunks, ranges = 1 + int(size / CHUNK_BYTES), 1 + size // RANGE_BYTES
     docs = docs.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(chunks)).cast("int"))
-    repeated = repeated_names(_anchor_names(docs, length, chunks, ranges), often)
+    repeated = repeated_names(_anchor_names(docs, length, ranges), often)
     return _kept(docs, _repeats(_surroundings(docs, repeated, length, ranges), length), length)
 
 

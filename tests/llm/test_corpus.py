@@ -51,7 +51,17 @@ def test_near_duplicates(docs, empty):
     assert minhash.near_duplicates(empty, 3, 85).count() == 0
 
 
-def test_repeated_bytes(docs, empty):
+@pytest.fixture(params=[False, True])
+def many_chunks(request, monkeypatch):
+    """With it, every document is in a chunk of its own, numbered beyond 16 bits, and names go to many ranges."""
+    if request.param:
+        for module in (suffixes, debruijn):
+            monkeypatch.setattr(module, "CHUNK_BYTES", 0.2)
+            monkeypatch.setattr(module, "RANGE_BYTES", 20_000)
+    return request.param
+
+
+def test_repeated_bytes(docs, empty, many_chunks):
     first, expected = {}, {}
     for doc_id, text, *_ in sample_rows():
         data, gone = (text or "").encode(), set()
@@ -59,13 +69,13 @@ def test_repeated_bytes(docs, empty):
             if first.setdefault(data[p : p + 50], doc_id) < doc_id:
                 gone.update(range(p, p + 50))
         expected[doc_id] = (len(data), len(gone), bytes(x for i, x in enumerate(data) if i not in gone))
-    for often in (suffixes.OFTEN, 3, 0):
+    for often in (suffixes.OFTEN, 3, 0)[: 2 if many_chunks else 3]:
         found = suffixes.without_repeats(docs, often=often).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in found} == expected
     assert suffixes.without_repeats(empty).count() == 0
 
 
-def test_repeated_words(docs, empty):
+def test_repeated_words(docs, empty, many_chunks):
     texts = {r[0]: words_of(r[1]) for r in sample_rows()}
     counts = {}
     for w in texts.values():
