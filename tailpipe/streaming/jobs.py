@@ -16,9 +16,10 @@ executor heap.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,8 @@ from tailpipe.schema import DEFAULT_FLEETS, SOURCE_FILE, TRIP_COLUMN_NAMES, trip
 from tailpipe.sources import fs, raw_store, stage_store
 from tailpipe.sources.monthly_files import FILE_NAME_SQL, group_by_schema
 
+log = logging.getLogger(__name__)
+
 
 def fleet_file_schema(spark: SparkSession, landing_dir: str, fleet: str) -> T.StructType:
     """Union of the columns of every file of ``fleet`` landed so far.
@@ -213,6 +216,7 @@ def rule_violations(
 def daily_co2_with_watermark(
     spark: SparkSession, landing_dir: str, factors: DataFrame, out_dir: str, checkpoint: str,
     lateness: str = "2 days", fleets: Sequence[str] = DEFAULT_FLEETS, files_per_batch: int = 12,
+    set_aside_dir: str | None = None,
 ) -> DataFrame:
     """Daily CO2 per fleet, each day emitted once the watermark (latest pickup
     seen minus ``lateness``) has passed its end; rows arriving later than that
@@ -221,7 +225,8 @@ def daily_co2_with_watermark(
     A single clock fault (a pickup decades ahead) would carry the watermark
     past every real day and drop all later rows, so only rows picked up within
     their delivering file's month, widened by ``lateness`` on both sides, take
-    part; the others are clock faults for this job.
+    part.  The other plausible rows go to ``set_aside_dir``, if given, each with its
+    ``reason``: no_pickup or outside_file_month.  How many rows came too late is logged.
 
     Each fleet has a stream and watermark of its own: files of one fleet that land
     ahead of the other's do not make the other's late.
@@ -231,12 +236,19 @@ def daily_co2_with_watermark(
     for fleet in fleets:
         daily = _daily_co2(fleet_stream(spark, landing_dir, fleet, files_per_batch=files_per_batch), factors, fleet, lateness)
         sink = daily.writeStream.format("parquet").option("path", f"{out_dir}/{fleet}").outputMode("append")
-        _run(sink, f"{checkpoint}/{fleet}")
+        query = _run(sink, f"{checkpoint}/{fleet}")
+        late = sum(int(state["numRowsDroppedByWatermark"]) for progress in query.recentProgress for state in progress["stateOperators"])
+        log.info("%s: %d rows came after their day was closed", fleet, late)
+        if set_aside_dir:
+            kept = fleet_stream(spark, landing_dir, fleet, files_per_batch=files_per_batch).where(keep_condition(default_rules()))
+            reason = F.when(F.col("pickup_ts").isNull(), "no_pickup").when(~_in_file_month(lateness), "outside_file_month")
+            apart = kept.withColumn("reason", reason).where("reason IS NOT NULL")
+            _run(apart.writeStream.format("parquet").option("path", f"{set_aside_dir}/{fleet}").outputMode("append"), f"{checkpoint}/{fleet}_set_aside")
     return union_fleets(spark.read.schema(daily.schema).parquet(f"{out_dir}/{fleet}") for fleet in fleets)
 
 
-def _daily_co2(trips: DataFrame, factors: DataFrame, fleet: str, lateness: str) -> DataFrame:
-    """Days of one fleet's trip stream, each complete once the watermark has passed it."""
+def _in_file_month(lateness: str) -> Column:
+    """Whether a row was picked up in its file's month, widened by ``lateness`` on both sides."""
     name = F.col(SOURCE_FILE)
     year = F.regexp_extract(name, FILE_NAME_SQL, 2).cast("int")
     month = F.regexp_extract(name, FILE_NAME_SQL, 3).cast("int")
@@ -244,8 +256,12 @@ def _daily_co2(trips: DataFrame, factors: DataFrame, fleet: str, lateness: str)
     next_month = F.make_timestamp_ntz(year + F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1), F.lit(0),
                                       F.lit(0), F.lit(0))
     allowance = F.expr(f"INTERVAL {lateness}")
-    in_file_month = (F.col("pickup_ts") >= month_start - allowance) & (F.col("pickup_ts") < next_month + allowance)
-    kept = trips.where(keep_condition(default_rules()) & F.col("pickup_ts").isNotNull() & in_file_month).select(
+    return (F.col("pickup_ts") >= month_start - allowance) & (F.col("pickup_ts") < next_month + allowance)
+
+
+def _daily_co2(trips: DataFrame, factors: DataFrame, fleet: str, lateness: str) -> DataFrame:
+    """Days of one fleet's trip stream, each complete once the watermark has passed it."""
+    kept = trips.where(keep_condition(default_rules()) & F.col("pickup_ts").isNotNull() & _in_file_month(lateness)).select(
         "fleet", *TRIP_COLUMN_NAMES
     )
     timed = _dedupe_key_values(kept).withColumn("event_ts", event_time("pickup_ts")).withWatermark(

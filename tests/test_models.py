@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tailpipe.plans import emissions, statistics, timeseries
-from tailpipe.plans.common import enriched_trip_rows
+from tailpipe.plans.common import enriched_trip_rows, raw_trips
 
 
 def test_top_emitting_trip_is_the_maximum_with_earliest_pickup(spark, sf01):
@@ -58,3 +58,11 @@ def test_kmeans_clusters_cover_the_usable_trips(spark, sf01):
     assert dict(sizes) == usable
     again = statistics.trip_kmeans_clusters(spark, sf01).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, out))
+
+
+def test_approximate_median_keeps_its_rank_error(spark, sf01):
+    distances = raw_trips(spark, sf01).where("trip_distance IS NOT NULL").select("fleet", "trip_distance").toPandas()
+    for row in statistics.approx_median_distance(spark, sf01).collect():
+        values = distances[distances.fleet == row.fleet].trip_distance.fillna(float("inf"))
+        median = row.approx_median_distance
+        assert (values < median).mean() <= 0.501 and (values <= median).mean() >= 0.499

@@ -127,3 +127,19 @@ def test_one_fleet_ahead_does_not_make_the_other_late(spark, data_dir, tmp_path)
                                         f"{tmp_path}/ckpt", files_per_batch=1)
     months = {(r.fleet, r.pickup_date.month) for r in out.collect()}
     assert months == {("green", 1), *(("yellow", m) for m in range(1, 6))}
+
+
+def test_rows_set_aside_by_the_daily_stream_keep_a_reason(spark, data_dir, tmp_path):
+    landing, minutes = f"{tmp_path}/landing", dt.timedelta(minutes=10)
+    columns = "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, trip_distance double"
+    fault = dt.datetime(2035, 1, 1)
+    for day in (5, 12, 25):
+        at = dt.datetime(2019, day // 5, day, 8)
+        rows = [(at, at + minutes, 2.0)] + ([(fault, fault + minutes, 1.0), (None, at, 3.0), (None, at, 0.0)] if day == 5 else [])
+        _land_made_up(spark, landing, f"yellow_tripdata_2019-{day // 5:02}.parquet", rows, columns)
+    out = jobs.daily_co2_with_watermark(spark, landing, read_factors(spark, f"{data_dir}/sf0.01"), f"{tmp_path}/out", f"{tmp_path}/ckpt",
+                                        fleets=("yellow",), files_per_batch=1, set_aside_dir=f"{tmp_path}/aside")
+    apart = {(r.pickup_ts, r.trip_distance, r.reason) for r in spark.read.parquet(f"{tmp_path}/aside/yellow").collect()}
+    assert apart == {(fault, 1.0, "outside_file_month"), (None, 3.0, "no_pickup")}
+    # the last day is not closed yet
+    assert sorted((r.pickup_date.day, r.n_trips) for r in out.collect()) == [(5, 1), (12, 1)]
