@@ -228,7 +228,7 @@ def test_surroundings_of_a_frequent_passage_are_spread(spark):
     text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
     passage = text(60)
     table = spark.createDataFrame([(i, text(100) + passage + text(100), i % 4) for i in range(400)], "doc_id long, text string, chunk int")
-    repeated = suffixes.repeated_names(suffixes._anchor_names(table, 50, 4, 64), 100)
+    repeated = suffixes.repeated_names(suffixes._anchor_names(table, 50, 64), 100)
     sizes = [0] * 64
     for r in suffixes._surroundings(table, repeated, 50, 64).collect():
         sizes[r.range] += len(r.owners or r.strings) // 8
