@@ -75,13 +75,12 @@ def _chunk_blocks(chunk: pa.Array, limit: int) -> Iterator[Texts]:
         at = to
 
 
-def words(texts: Texts, lower: bool = False) -> Words:
-    """Maximal runs of bytes that are not white space, each named by a 64-bit hash of its bytes."""
-    data = LOWER[texts.data] if lower else texts.data
+def _places(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where every maximal run of bytes that are not white space begins and ends; none crosses ``bounds``."""
     n = len(data)
     white = np.ones(n + 1, bool)
     white[1:] = WHITE_SPACE[data]
-    inner = texts.bounds[(texts.bounds > 0) & (texts.bounds < n)]
+    inner = bounds[(bounds > 0) & (bounds < n)]
     begins = white[:-1].copy()
     begins[inner] = True
     begins &= ~white[1:]
@@ -89,10 +88,41 @@ def words(texts: Texts, lower: bool = False) -> Words:
     finishes[:-1] = white[2:]
     finishes[inner - 1] = True
     finishes &= ~white[1:]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+    return np.flatnonzero(begins), np.flatnonzero(finishes) + 1
+
+
+def words(texts: Texts, lower: bool = False) -> Words:
+    """Maximal runs of bytes that are not white space, each named by a 64-bit hash of its bytes."""
+    data = LOWER[texts.data] if lower else texts.data
+    starts, ends = _places(data, texts.bounds)
     return Words(_names(data, starts, ends - starts), starts, ends, np.searchsorted(starts, texts.bounds))
 
 
+@dataclass
+class Spaced:
+    """The words of a block of documents, each followed by one space; word i begins at begins[i].
+
+    The words of document i are [bounds[i], bounds[i + 1]).
+    """
+
+    text: np.ndarray
+    begins: np.ndarray
+    bounds: np.ndarray
+
+    def span(self, first: int, last: int) -> bytes:
+        """Words from ``first`` up to but not including ``last``, joined by single spaces."""
+        return self.text[self.begins[first] : self.begins[last] - 1].tobytes()
+
+
+def spaced(texts: Texts) -> Spaced:
+    """The words themselves, without the white space that was between them."""
+    starts, ends = _places(texts.data, texts.bounds)
+    letters, sizes = texts.data[~WHITE_SPACE[texts.data]], ends - starts
+    text = np.full(len(letters) + len(sizes), 0x20, np.uint8)
+    text[np.arange(len(letters)) + np.repeat(np.arange(len(sizes)), sizes)] = letters
+    return Spaced(text, np.concatenate([[0], np.cumsum(sizes + 1)]).astype(np.int64), np.searchsorted(starts, texts.bounds))
+
+
 def _names(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hashes eight bytes of every word at a time."""
     padded = np.zeros(len(data) + 8, np.uint8)

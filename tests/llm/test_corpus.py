@@ -89,6 +89,20 @@ def test_repeated_words(docs, empty, many_chunks):
     assert debruijn.without_repeated_words(empty).count() == 0
 
 
+def test_equal_names_of_different_words_remove_nothing(spark, monkeypatch):
+    rng = random.Random(12)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    shared = [word() for _ in range(20)]
+    rows = [(i, " ".join([word() for _ in range(40)] + shared + [word() for _ in range(40)])) for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    # every edge gets the same name, as if all hashes collided
+    monkeypatch.setattr(debruijn, "windows", lambda names, length: np.full(len(names) - length + 1, 7, np.uint64))
+    for chunk_bytes in (debruijn.CHUNK_BYTES, 2_000):
+        monkeypatch.setattr(debruijn, "CHUNK_BYTES", chunk_bytes)
+        found = debruijn.without_repeated_words(table).collect()
+        assert {(r.doc_id, r.n_removed, bytes(r.kept).decode()) for r in found} == {(i, 0, t) for i, t in rows}
+
+
 def test_tree_encoding_matches_whole_encoding(docs, empty):
     codec, rng = bpe.Codec(bpe.read_ranks()), random.Random(1)
     for _ in range(300):
