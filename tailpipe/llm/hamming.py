@@ -3,6 +3,9 @@
 A rotation is learnt that turns vectors into 64 balanced bits.  Each table groups the
 vectors by a few of the bits, and vectors that meet in a table are compared by the
 cosine of the original vectors.  A pair is counted in the first table where it meets.
+
+Equal vectors are one point with a number of copies.  Points much closer to the mean than
+the others say little by their bits; those few are compared with all that can be near them.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ SAMPLE_VECTORS, ROUNDS = 4_096, 50
 MISS = 0.005
 #: With more tables than this, each uses fewer bits instead; without any bits, all vectors are compared.
 MOST_TABLES = 256
+#: The tables serve all points but those closer to the mean than this part of what all but one in so many keep.
+CENTRAL, ONE_IN = 0.9, 1_000
 #: Vectors that a table should put together by chance, and vectors compared with as many in one task.
 BUCKET, BLOCK = 256, 2_048
 
@@ -75,6 +80,11 @@ def widest_angle(threshold: float, shortest: float) -> float:
     return 2 * math.asin(min(1, apart / (2 * shortest))) if shortest > 0 else math.pi
 
 
+def usual_distance(distances: np.ndarray) -> float:
+    """A distance from the mean that only a few outliers fall short of."""
+    return CENTRAL * float(np.sort(distances)[min(1 + len(distances) // ONE_IN, len(distances) - 1)])
+
+
 def tables_for(count: int, angle: float, seed: int = 11) -> np.ndarray:
     """A mask of the bits each table uses: more for more vectors, in as many tables as the miss chance asks for."""
     width = min(48, max(6, round(math.log2(max(count, 2) / BUCKET))))
@@ -86,8 +96,8 @@ def tables_for(count: int, angle: float, seed: int = 11) -> np.ndarray:
     return np.array([sum(1 << int(bit) for bit in rng.permutation(64)[:width]) for _ in range(tables)], np.uint64).view(np.int64)
 
 
-def _compare(ids, vectors, codes, side, earlier: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links of each vector that met in no ``earlier`` table, and a label that is equal where those links connect."""
+def _compare(ids, copies, vectors, codes, side, earlier: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors linked to each point that met it in no ``earlier`` table, and a label that is equal where those links connect."""
     links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for begin in range(0, len(ids), 256):
         close = vectors[begin : begin + 256] @ vectors.T >= threshold
@@ -100,7 +110,7 @@ def _compare(ids, vectors, codes, side, earlier: np.ndarray, threshold: float) -
         for mask in earlier:
             new = (codes[i] ^ codes[j]) & mask != 0
             i, j = i[new], j[new]
-        links += np.bincount(i, minlength=len(ids))
+        links += np.bincount(i, copies[j], len(ids)).astype(np.int64)
         for row in np.unique(i):
             mine = np.append(label[j[np.searchsorted(i, row) : np.searchsorted(i, row, "right")]], label[row])
             if mine.min() != mine.max():
@@ -113,58 +123,105 @@ def near_vectors(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
     Vectors whose cosine is at least ``threshold`` are linked; component_id is the smallest
     vec_id that links reach.  Null and zero vectors and those with null or non-finite components
-    link with nothing, nor do rows that share a vec_id with each other.  All usable vectors have one length.
+    link with nothing, nor do rows without a vec_id.  Every row is a vector of its own, also where
+    vec_ids repeat.  All usable vectors have one length.
     """
-    spark = vectors.sparkSession
-    shared_dir(spark)
-    good = vectors.where(usable()).select(F.col("vec_id").cast("long"), "embedding")
-    count = good.count()
-    nothing = vectors.select(F.col("vec_id").cast("long"))
-    if count < 2:
-        return nothing.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_VECTORS).toArrow()
+    shared_dir(vectors.sparkSession)
+    vec_id = F.col("vec_id").cast("long")
+    every = vectors.select(vec_id.alias("vec_id"), F.when(vec_id.isNotNull() & usable(), F.col("embedding")).alias("embedding"))
+    equal = every.where("embedding IS NOT NULL").groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    points = equal.select(F.monotonically_increasing_id().alias("point"), "vec_id", "copies", "embedding").checkpoint()
+    count = points.count()
+    if not count:
+        return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    sample = points.orderBy(F.xxhash64("vec_id"), "vec_id", "embedding").limit(SAMPLE_VECTORS).toArrow()
     some = unit(sample["embedding"].combine_chunks())
     mean, turn = rotation(some)
-    masks = tables_for(count, widest_angle(threshold, float(np.linalg.norm(some - mean, axis=1).min())))
+    usual = usual_distance(np.linalg.norm(some - mean, axis=1))
+    masks = tables_for(count, widest_angle(threshold, usual))
+    reach = usual + math.sqrt(max(2 - 2 * threshold, 0)) + 1e-6
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                signs = (unit(batch.column(1)) - mean) @ turn >= 0
-                codes = np.packbits(signs, axis=1, bitorder="little").view("<i8").ravel()
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes)], ["vec_id", "embedding", "code"])
+                centred = unit(batch.column("embedding")) - mean
+                codes = np.packbits(centred @ turn >= 0, axis=1, bitorder="little").view("<i8").ravel()
+                distance = np.linalg.norm(centred, axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes), pa.array(distance)], [*batch.schema.names, "code", "distance"])
+
+    kind = points.schema["embedding"].dataType.simpleString()
+    coded = points.mapInArrow(encode, f"point long, vec_id long, copies long, embedding {kind}, code long, distance double")
+    found = _met_in_tables(coded.where(F.col("distance") >= usual), masks, threshold)
+    found = found.union(_near_central(coded.where(F.col("distance") <= reach), usual, threshold)).checkpoint()
+    reached = components(found.select("vec_id", "to")).withColumnRenamed("id", "vec_id")
+    links = found.groupBy("point").agg(F.sum("links").alias("links"))
+    about = (
+        points.join(links, "point", "left")
+        .join(reached, "vec_id", "left")
+        .select("embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "vec_id").alias("component"))
+    )
+    component = F.coalesce("component", "vec_id")
+    return every.join(about, "embedding", "left").select(
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept")
+    )
+
+
+FOUND = "point long, vec_id long, links long, to long"
+
 
-    kind = good.schema["embedding"].dataType.simpleString()
-    coded = good.mapInArrow(encode, f"vec_id long, embedding {kind}, code long")
+def _found(rows: pa.Table, side: np.ndarray | None, earlier: np.ndarray, threshold: float, counts: np.ndarray | None = None) -> pa.Table:
+    """Rows of FOUND for the links among ``rows``; a row outside ``counts`` connects others but its own links are not counted."""
+    ids, points = rows["vec_id"].to_numpy(), rows["point"].to_numpy()
+    vectors = unit(rows["embedding"].combine_chunks())
+    links, label = _compare(points, rows["copies"].to_numpy(), vectors, rows["code"].to_numpy(), side, earlier, threshold)
+    some = links > 0
+    if counts is not None:
+        links[~counts] = 0
+    return pa.table({"point": points[some], "vec_id": ids[some], "links": links[some], "to": ids[label][some]})
+
+
+def _met_in_tables(coded: DataFrame, masks: np.ndarray, threshold: float) -> DataFrame:
+    """Links between points that share the bits of a table."""
     tables = F.posexplode(F.array(*(F.lit(int(m)).cast("long") for m in masks))).alias("table", "mask")
-    met = coded.select("*", tables).withColumn("key", F.col("code").bitwiseAND(F.col("mask"))).drop("mask")
+    met = coded.select("*", tables).withColumn("key", F.col("code").bitwiseAND(F.col("mask"))).drop("mask", "distance")
     sizes = met.groupBy("table", "key").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"), F.count("*").alias("size")).where("size > 1")
-    block = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
     dealt = (
         met.join(sizes.drop("size"), ["table", "key"])
-        .withColumn("block", block)
+        .withColumn("block", F.pmod(F.xxhash64("point"), F.col("parts")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("block", "other"))
         .withColumn("high", F.greatest("block", "other"))
     )
 
     def compare(rows: pa.Table) -> pa.Table:
-        ids, side = rows["vec_id"].to_numpy(), rows["block"].to_numpy()
-        codes = rows["code"].to_numpy()
+        side = rows["block"].to_numpy()
         apart = side if side.min() < side.max() else None
         if apart is None and rows["low"][0].as_py() != rows["high"][0].as_py():
-            return pa.table({"vec_id": ids[:0], "links": ids[:0], "to": ids[:0]})
-        links, label = _compare(ids, unit(rows["embedding"].combine_chunks()), codes, apart, masks[: rows["table"][0].as_py()], threshold)
-        some = links > 0
-        return pa.table({"vec_id": ids[some], "links": links[some], "to": ids[label][some]})
+            rows = rows.slice(0, 0)
+            return pa.table({"point": rows["point"], "vec_id": rows["vec_id"], "links": rows["point"], "to": rows["vec_id"]})
+        return _found(rows, apart, masks[: rows["table"][0].as_py()], threshold)
 
-    found = dealt.groupBy("table", "key", "low", "high").applyInArrow(compare, "vec_id long, links long, to long").checkpoint()
-    reached = components(found.select("vec_id", "to")).withColumnRenamed("id", "vec_id")
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    component = F.coalesce("component", "vec_id")
-    return nothing.join(links, "vec_id", "left").join(reached, "vec_id", "left").select(
-        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
-    )
+    return dealt.groupBy("table", "key", "low", "high").applyInArrow(compare, FOUND)
+
+
+def _near_central(coded: DataFrame, usual: float, threshold: float) -> DataFrame:
+    """Links of the points closer to the mean than ``usual``, compared block by block with all of ``coded``."""
+    central = F.col("distance") < usual
+    few, all_ = coded.agg(F.count_if(central), F.count("*")).first()
+    blocks, pieces = math.ceil(few / BLOCK), math.ceil(all_ / BLOCK)
+    if not few:
+        return coded.sparkSession.createDataFrame([], FOUND)
+    deal = lambda parts: F.pmod(F.xxhash64("point"), F.lit(parts)).cast("int")
+    each = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    asked = coded.where(central).withColumns({"asks": F.lit(True), "block": deal(blocks)}).withColumn("piece", each(pieces))
+    others = coded.withColumns({"asks": F.lit(False), "piece": deal(pieces)}).withColumn("block", each(blocks))
+
+    def compare(rows: pa.Table) -> pa.Table:
+        asks = rows["asks"].to_numpy()
+        # two central points ask for each other, so each counts its links where it asks
+        return _found(rows, asks, np.zeros(0, np.int64), threshold, asks | (rows["distance"].to_numpy() >= usual))
+
+    return asked.unionByName(others).groupBy("block", "piece").applyInArrow(compare, FOUND)
 
 
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

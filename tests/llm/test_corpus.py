@@ -263,3 +263,38 @@ def test_near_vectors_with_a_common_direction(spark):
     links = (exact @ exact.T >= 0.95).sum(1) - 1
     found = {r.vec_id: r.n_links for r in hamming.near_vectors(table).collect()}
     assert all(found[i] <= n for i, n in enumerate(links)) and sum(found.values()) >= 0.99 * links.sum() >= 990
+
+
+def test_groups_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "BLOCK", 64)
+    rng = np.random.default_rng(13)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    common = unit(rng.normal(size=(1, 32)))
+    x = unit(0.8**0.5 * common + 0.2**0.5 * unit(rng.normal(size=(700, 32))))
+    # a third of the rows are one vector, and two lie where all the others have their mean
+    x[::3] = x[0]
+    x = np.concatenate([x, common, common + 0.001]).astype(np.float32)
+    rows = [(1_000 - i, p.tolist()) for i, p in enumerate(x)] + [(None, x[0].tolist()), (2_000, None), (2_001, [0.0] * 32)]
+    exact = unit(x.astype(float))
+    close = exact @ exact.T >= 0.95
+    component = 1_000 - np.arange(len(x))
+    for _ in range(20):
+        component = np.where(close, component, 9_999).min(1)
+    found = {r.vec_id: r for r in hamming.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>").repartition(3)).collect()}
+    assert len(found) == len(rows)
+    mine = [found[1_000 - i] for i in range(len(x))]
+    links = close.sum(1) - 1
+    assert all(r.n_links <= n for r, n in zip(mine, links)) and sum(r.n_links for r in mine) >= 0.99 * links.sum()
+    assert [r.n_links for r in mine[-2:]] == links[-2:].tolist()
+    assert np.mean([r.component_id == c for r, c in zip(mine, component)]) >= 0.99
+    assert all(r.kept == (r.component_id == r.vec_id) for r in mine)
+    assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in (None, 2_000, 2_001))
+
+
+def test_one_central_vector_leaves_the_tables(spark):
+    distances = np.random.default_rng(14).normal(0.4, 0.01, 4_000)
+    tables = lambda d: hamming.tables_for(len(d), hamming.widest_angle(0.95, hamming.usual_distance(d)))
+    assert len(tables(distances)) > 1
+    assert abs(len(tables(np.append(distances, 0.001))) - len(tables(distances))) <= 0.1 * len(tables(distances))
+    no_vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
+    assert hamming.near_vectors(no_vectors).count() == 0
