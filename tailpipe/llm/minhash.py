@@ -2,8 +2,8 @@
 
 Documents whose sets of word shingles are equal are one class from the start.
 One document of each class gets a MinHash signature, and documents that agree on
-all rows of a band are candidates.  Candidates that hang together are compared a
-batch of signature rows at a time: a pair is dropped as soon as the posterior
+all rows of a band are candidates.  Candidates that hang together meet in one task, where
+pairs that share a band are compared a batch of signature rows at a time: a pair is dropped as soon as the posterior
 probability that it is similar enough falls below a chosen miss probability.
 Survivors are confirmed on their full sets, except where both documents are known
 to be connected already, so that large groups of copies cost little.
@@ -68,6 +68,17 @@ def signatures(names: np.ndarray, bounds: np.ndarray, rows: int) -> np.ndarray:
     return out
 
 
+def band_keys(signature: np.ndarray) -> np.ndarray:
+    """One row for each set with a key for every band of its signature."""
+    keys = np.empty((signature.shape[1], len(signature) // BAND_ROWS), np.uint64)
+    for band in range(keys.shape[1]):
+        key = np.full(len(keys), band, np.uint64)
+        for row in signature[band * BAND_ROWS : (band + 1) * BAND_ROWS].astype(np.uint64):
+            key = mix(key, row)
+        keys[:, band] = key
+    return keys
+
+
 def bands_for(threshold: int) -> int:
     """Bands needed to miss a pair at the threshold with probability MISS."""
     return math.ceil(math.log(MISS) / math.log1p(-((threshold / 100) ** BAND_ROWS)))
@@ -95,13 +106,7 @@ def _features(docs: DataFrame, length: int, threshold: int) -> DataFrame:
             ids, texts = batch.column(0), batch.column(1)
             for part in blocks(texts):
                 names, bounds = shingle_sets(part, length)
-                rows = signatures(names, bounds, bands * BAND_ROWS).astype(np.uint64)
-                keys = np.empty((len(part), bands), np.int64)
-                for band in range(bands):
-                    key = np.full(len(part), band, np.uint64)
-                    for row in rows[band * BAND_ROWS : (band + 1) * BAND_ROWS]:
-                        key = mix(key, row)
-                    keys[:, band] = key.view(np.int64)
+                keys = band_keys(signatures(names, bounds, bands * BAND_ROWS)).view(np.int64)
                 sets = [hashlib.blake2b(names[a:b], digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -119,14 +124,17 @@ def _features(docs: DataFrame, length: int, threshold: int) -> DataFrame:
 
 
 def linked(sets: list[np.ndarray], threshold: int, side: np.ndarray | None = None) -> np.ndarray:
-    """A label for each set, equal where links connect them; with ``side``, only links between the two sides count."""
+    """A label for each set, equal where links connect them; with ``side``, only links between the two sides count.
+
+    Only sets that share a band are compared, and in full only those whose signatures leave it likely enough.
+    """
     count = len(sets)
     label, sizes = np.arange(count), np.array([len(s) for s in sets])
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     names = np.concatenate(sets)
     rows = bands_for(threshold) * BAND_ROWS
-    few = count <= 8
-    signature = None if few else np.ascontiguousarray(signatures(names, bounds, rows).astype(np.uint16).T)
+    signature = signatures(names, bounds, rows)
+    keys, signature = band_keys(signature), np.ascontiguousarray(signature.astype(np.uint16).T)
     shingles, names = np.unique(names, return_inverse=True)
     mine = np.zeros(len(shingles), bool)
     steps = [*range(BATCH_ROWS, rows, BATCH_ROWS), rows]
@@ -136,14 +144,14 @@ def linked(sets: list[np.ndarray], threshold: int, side: np.ndarray | None = Non
         if side is not None:
             other = other[side[other] != side[i]]
         other = other[100 * np.minimum(sizes[other], sizes[i]) >= threshold * np.maximum(sizes[other], sizes[i])]
-        if signature is not None and len(other):
-            equal, done = np.zeros(len(other), np.int64), 0
-            for step, enough in zip(steps, least):
-                equal += (signature[other, done:step] == signature[i, done:step]).sum(1)
-                keep = equal >= enough
-                other, equal, done = other[keep], equal[keep], step
-                if not len(other):
-                    break
+        other = other[(keys[other] == keys[i]).any(1)]
+        equal, done = np.zeros(len(other), np.int64), 0
+        for step, enough in zip(steps, least):
+            if not len(other):
+                break
+            equal += (signature[other, done:step] == signature[i, done:step]).sum(1)
+            keep = equal >= enough
+            other, equal, done = other[keep], equal[keep], step
         if not len(other):
             continue
         mine[names[bounds[i] : bounds[i + 1]]] = True

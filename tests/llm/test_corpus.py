@@ -51,6 +51,17 @@ def test_near_duplicates(docs, empty):
     assert minhash.near_duplicates(empty, 3, 85).count() == 0
 
 
+def test_pairs_are_compared_by_band_and_signature_first(monkeypatch):
+    one = np.sort(np.random.default_rng(15).integers(0, 1 << 63, 400).astype(np.uint64))
+    pair = [one, one[:390]]
+    assert minhash.linked(pair, 85).tolist() == [0, 0]
+    with monkeypatch.context() as m:
+        m.setattr(minhash, "least_agreement", lambda rows, threshold: rows + 1)
+        assert minhash.linked(pair, 85).tolist() == [0, 1]
+    monkeypatch.setattr(minhash, "band_keys", lambda signature: np.arange(signature.shape[1])[:, None])
+    assert minhash.linked(pair, 85).tolist() == [0, 1]
+
+
 @pytest.fixture(params=[False, True])
 def many_chunks(request, monkeypatch):
     """With it, every document is in a chunk of its own, numbered beyond 16 bits, and names go to many ranges."""
