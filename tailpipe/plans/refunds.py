@@ -28,14 +28,17 @@ def refund_adjusted_totals(spark: SparkSession, tables_dir: str, fleets: Sequenc
     refunds are alike in all that is reported, so they are counted, not matched row by row.
     """
     refunds = union_fleets(normalize_fleet_table(read_table(spark, tables_dir, f"{f}_refunds"), f) for f in fleets)
+    return settled_totals(clean(raw_trips(spark, tables_dir, fleets).unionByName(refunds)), read_factors(spark, tables_dir))
+
+
+def settled_totals(rows: DataFrame, factors: DataFrame) -> DataFrame:
+    """The totals of clean trips and refunds; a refund and its trip share the month, so any set of whole months will do."""
     is_refund = F.coalesce(F.col("total_amount") < 0, F.lit(False))
     sign = F.when(is_refund, -1).otherwise(1)
-    alike = (
-        clean(raw_trips(spark, tables_dir, fleets).unionByName(refunds))
-        .groupBy("fleet", *TRIP_KEY, (F.col("fare_amount") * sign).alias("fare"), (F.col("total_amount") * sign).alias("total"))
-        .agg(F.count_if(is_refund).alias("refunds"), F.count_if(~is_refund).alias("trips"))
+    alike = rows.groupBy("fleet", *TRIP_KEY, (F.col("fare_amount") * sign).alias("fare"), (F.col("total_amount") * sign).alias("total")).agg(
+        F.count_if(is_refund).alias("refunds"), F.count_if(~is_refund).alias("trips")
     )
-    grams = read_factors(spark, tables_dir).groupBy("vehicle_type").agg(F.sum("co2_grams_per_mile").alias("grams"))
+    grams = factors.groupBy("vehicle_type").agg(F.sum("co2_grams_per_mile").alias("grams"))
     charged = F.col("fare").isNotNull() & F.col("total").isNotNull()
     counted = (
         alike.join(grams, vehicle_type_of("fleet") == F.col("vehicle_type"), "left")

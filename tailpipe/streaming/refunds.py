@@ -1,60 +1,32 @@
 """Monthly totals kept right while trips and the refunds that cancel them stream in, in any order.
 
-Rows that a refund could cancel, or be cancelled by, are alike in trip key and size of charges.  The
-stream keeps, for every such group, which rows it has seen and how many are trips and refunds.  When
-that changes, only the difference it makes goes on to the totals, so a batch costs as much as
-its rows, and a refund may come before its trip or years after it.
+A refund repeats its trip's pickup time, so the totals of a month follow from the rows picked up in it.
+The rows of every batch are stored by fleet and pickup month, and the totals of the months they fall into
+are made again from all rows stored for these; a refund may come before its trip or years after it.  Rows
+stored more than once count once, so a batch that is repeated after a stop changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from tailpipe.functions.rules import default_rules, keep_condition
-from tailpipe.functions.trip import month_of_year, pickup_year
-from tailpipe.operators.enrich import vehicle_type_of
+from tailpipe.plans.refunds import settled_totals
 from tailpipe.schema import DEFAULT_FLEETS, TRIP_COLUMN_NAMES, TRIP_KEY
 from tailpipe.sources import stage_store
+from tailpipe.sources.month_store import pickup_month
 from tailpipe.streaming.jobs import _dedupe_key_values, _run, trip_stream
 
-MONTH = ("fleet", "pickup_year", "month_of_year")
-COUNTS = ("n_trips", "n_pairs")
-#: Each sum comes with the number of values in it, to tell no values from values that add up to 0.
-SUMS = ("total_fare", "total_charged", "total_co2", "cancelled_co2")
-CHANGES = ", ".join(["fleet string, pickup_year long, month_of_year long, n_trips long, n_pairs long", *(f"{c} double, n_{c} long" for c in SUMS)])
-
-
-def effect(trips: int, refunds: int, fare: float | None, total: float | None, co2: float | None) -> list[float]:
-    """What a group of alike rows adds to the totals: COUNTS, then every one of SUMS with its number of values."""
-    pairs = min(trips, refunds) if fare is not None and total is not None else 0
-    left = trips + refunds - 2 * pairs
-    parts = [(fare, trips - refunds, left), (total, trips - refunds, left), (co2, left, left), (co2, pairs, pairs)]
-    sums = [x for value, times, n in parts for x in ((value * times, n) if value is not None and n else (0.0, 0))]
-    return [left, pairs, *sums]
-
-
-def changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The difference that a group's new rows make; rows it has seen before make none."""
-    seen, trips, refunds = state.get if state.exists else ([], 0, 0)
-    before, known = (trips, refunds), set(seen)
-    for batch in batches:
-        for row, is_refund, co2, year, month in batch[["row", "is_refund", "co2", "pickup_year", "month_of_year"]].itertuples(index=False, name=None):
-            if row not in known:
-                known.add(row)
-                trips, refunds = trips + (not is_refund), refunds + bool(is_refund)
-    if (trips, refunds) == before:
-        return
-    state.update((list(known), trips, refunds))
-    value = lambda x: None if x is None or pd.isna(x) else float(x)
-    facts = value(key[-2]), value(key[-1]), value(co2)
-    difference = [new - old for new, old in zip(effect(trips, refunds, *facts), effect(*before, *facts))]
-    frame = pd.DataFrame([[key[0], year, month, *difference]], columns=[part.split()[0] for part in CHANGES.split(", ")])
-    yield frame.astype({c: "Int64" for c in ("pickup_year", "month_of_year")})
+#: What is kept of a row; ``row`` tells apart those that differ in other columns.
+KEPT = (*TRIP_KEY, "fare_amount", "total_amount", "row")
+STORED = (
+    "passenger_count long, trip_distance double, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, fare_amount double, "
+    "total_amount double, row long, batch string, fleet string, month int"
+)
 
 
 def refund_adjusted_totals(
@@ -64,36 +36,30 @@ def refund_adjusted_totals(
     """Trips, fares and CO2 per fleet and pickup month without trips and refunds that cancel out.
 
     Monthly files of trips and of refunds land in two folders.  The totals are a new version of the table at
-    ``table_root`` after every batch; it notes the batch, so one that is repeated after a stop counts once.
+    ``table_root`` after every batch; the rows they are made from are kept in its folder ``rows``.
     """
     rows = trip_stream(spark, trip_dir, fleets, files_per_batch).unionByName(trip_stream(spark, refund_dir, fleets, files_per_batch))
     rows = _dedupe_key_values(rows.where(keep_condition(default_rules())).select("fleet", *TRIP_COLUMN_NAMES))
-    grams = factors.where(F.col("vehicle_type").isin([f"{fleet}_taxi" for fleet in fleets])).groupBy("vehicle_type").agg(F.sum("co2_grams_per_mile").alias("grams"))
-    # one row for each fleet
-    rows = rows.join(F.broadcast(grams), vehicle_type_of("fleet") == F.col("vehicle_type"), "left")
-    is_refund = F.coalesce(F.col("total_amount") < 0, F.lit(False))
-    sign = F.when(is_refund, -1.0).otherwise(1.0)
     nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in TRIP_COLUMN_NAMES])
-    alike = rows.select(
-        "fleet", *TRIP_KEY, (F.col("fare_amount") * sign).alias("fare"), (F.col("total_amount") * sign).alias("total"),
-        F.xxhash64(nulls, *TRIP_COLUMN_NAMES).alias("row"), is_refund.alias("is_refund"), (F.col("trip_distance") * F.col("grams") / 1000.0).alias("co2"),
-        pickup_year().cast("long").alias("pickup_year"), month_of_year().cast("long").alias("month_of_year"),
-    )
-    differences = alike.groupBy("fleet", *TRIP_KEY, "fare", "total").applyInPandasWithState(
-        changes, CHANGES, "seen array<long>, trips long, refunds long", "append", "NoTimeout"
-    )
+    rows = rows.withColumns({"row": F.xxhash64(nulls, *TRIP_COLUMN_NAMES), "month": pickup_month()}).select("fleet", "month", *KEPT)
+    stored = f"{table_root.rstrip('/')}/rows"
 
     def add(batch: DataFrame, number: int) -> None:
-        totals = batch
-        if stage_store.is_committed(batch.sparkSession, table_root):
-            held = stage_store.read_current(batch.sparkSession, table_root)
-            if held.where(F.col("batch") >= number).limit(1).count():
-                return
-            totals = batch.unionByName(held.drop("batch"))
-        columns = [*COUNTS, *(x for c in SUMS for x in (c, f"n_{c}"))]
-        summed = totals.groupBy(*MONTH).agg(*[F.sum(c).alias(c) for c in columns])
-        stage_store.write_version(summed.withColumn("batch", F.lit(number)).coalesce(1), table_root)
+        session, name = batch.sparkSession, f"{number}-{uuid.uuid4().hex[:12]}"
+        batch.write.partitionBy("fleet", "month").parquet(f"{stored}/batch={name}")
+        held = session.read.schema(STORED).parquet(stored)
+        part = F.concat_ws("/", "fleet", "month")
+        # one for each fleet and month
+        touched = [row[0] for row in held.where(F.col("batch") == name).select(part).distinct().collect()]
+        totals = settled_totals(held.where(part.isin(touched)).select("fleet", *KEPT).distinct(), factors).withColumn("month", _month())
+        if stage_store.is_committed(session, table_root):
+            totals = totals.unionByName(stage_store.read_current(session, table_root).where(~part.isin(touched)))
+        stage_store.write_version(totals.coalesce(1), table_root)
+
+    _run(rows.writeStream.foreachBatch(add), checkpoint)
+    return stage_store.read_current(spark, table_root).drop("month")
+
 
-    _run(differences.writeStream.outputMode("append").foreachBatch(add), checkpoint)
-    totals = stage_store.read_current(spark, table_root)
-    return totals.select(*MONTH, *COUNTS, *[F.when(F.col(f"n_{c}") > 0, F.col(c)).alias(c) for c in SUMS])
+def _month() -> F.Column:
+    """The pickup month of a row of totals, as trips are stored by it."""
+    return F.coalesce(F.col("pickup_year") * 100 + F.col("month_of_year"), F.lit(0)).cast("int")

@@ -5,6 +5,8 @@ Every file here is split from the test tables.
 
 import datetime as dt
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +145,35 @@ def test_rows_set_aside_by_the_daily_stream_keep_a_reason(spark, data_dir, tmp_p
     assert apart == {(fault, 1.0, "outside_file_month"), (None, 3.0, "no_pickup")}
     # the last day is not closed yet
     assert sorted((r.pickup_date.day, r.n_trips) for r in out.collect()) == [(5, 1), (12, 1)]
+
+
+def test_refunds_and_trips_in_any_order(spark, tmp_path):
+    """The trips and refunds are made up for the test."""
+    from tailpipe.streaming.refunds import refund_adjusted_totals
+
+    def row(minute, fare, sign=1):
+        at = None if minute is None else dt.datetime(2020, 1, 31, 23, 50) + dt.timedelta(minutes=minute)
+        return {"vendor_id": 1, "tpep_pickup_datetime": at, "tpep_dropoff_datetime": at and at + dt.timedelta(minutes=5), "passenger_count": 1,
+                "trip_distance": 2.0, "fare_amount": sign * fare, "total_amount": sign * (fare + 1.0)}
+
+    def land(folder, month, rows):
+        types = [("vendor_id", pa.int64()), ("tpep_pickup_datetime", pa.timestamp("us")), ("tpep_dropoff_datetime", pa.timestamp("us")),
+                 ("passenger_count", pa.int64()), ("trip_distance", pa.float64()), ("fare_amount", pa.float64()), ("total_amount", pa.float64())]
+        (tmp_path / folder).mkdir(exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, pa.schema(types)), tmp_path / folder / f"yellow_tripdata_{month}.parquet")
+
+    factors = spark.createDataFrame([("yellow_taxi", 500)], "vehicle_type string, co2_grams_per_mile long")
+    run = lambda: {
+        r.month_of_year: tuple(r)[3:]
+        for r in refund_adjusted_totals(spark, f"{tmp_path}/trips", f"{tmp_path}/refunds", factors, f"{tmp_path}/totals", f"{tmp_path}/checkpoint", ["yellow"], 1).collect()
+    }
+    land("refunds", "2020-01", [row(1, 10.0, -1), row(None, 7.0, -1)])
+    land("trips", "2020-01", [row(2, 20.0), row(3, 30.0), row(None, 7.0)])
+    assert run() == {1: (3, 0, 40.0, 41.0, 3.0, None), None: (0, 1, None, None, None, 1.0)}
+    # the refunded trip comes a month late, with one that was there before
+    land("trips", "2020-02", [row(1, 10.0), row(2, 20.0), row(15, 5.0)])
+    totals = {1: (2, 1, 50.0, 52.0, 2.0, 1.0), 2: (1, 0, 5.0, 6.0, 1.0, None), None: (0, 1, None, None, None, 1.0)}
+    assert run() == totals
+    assert run() == totals
+    # rows are kept by month in storage, not in the stream's state
+    assert not fs.exists(spark, f"{tmp_path}/checkpoint/state")
