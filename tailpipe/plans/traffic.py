@@ -45,25 +45,33 @@ def peak_trips_under_way(spark: SparkSession, tables_dir: str, fleets: Sequence[
 def near_repeats(trips: DataFrame, seconds: int = 60, miles: float = 0.1) -> DataFrame:
     """Trips that others of their fleet and pickup zone nearly equal in pickup, dropoff and distance, with ``n_near``, their number.
 
-    Trips equal in all of these are counted together first.  Then each goes into one cell of a grid over
-    the three, four times as wide as the tolerance, and is compared with the cells that its
-    surroundings reach into, mostly one to three.  A trip with a null in any of them is near none.
+    Trips are dealt once into blocks of pickup, dropoff and distance, sixty times as wide as the tolerance;
+    the few at a block's edge go to the next block too, only to be counted there.  In a block, each is compared with
+    those picked up at most ``seconds`` before or after it, among which trips equal in all three
+    stand as one.  A trip with a null in any of them is near none.
     """
     key = ["fleet", "pu_location_id", "pickup_ts", "dropoff_ts", "trip_distance"]
-    points = trips.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("n"))
     step = {"pickup_ts": seconds, "dropoff_ts": seconds, "trip_distance": miles}
     place = {c: _seconds(c) if c != "trip_distance" else F.col(c) for c in step}
-    cell = lambda c, off: F.floor((place[c] + off * 1.001 * step[c]) / (4 * step[c]))
-    home = points.select(*key, "n", *[cell(c, 0).alias(f"cell_{c}") for c in step])
-    reach = points.select(*[F.col(c).alias(f"own_{c}") for c in key], *[F.sequence(cell(c, -1), cell(c, 1)).alias(f"cell_{c}") for c in step])
+    block = lambda c, off: F.floor((place[c] + off * 1.001 * step[c]) / (60 * step[c]))
+    dealt = trips.dropna(subset=key)
     for c in step:
-        reach = reach.withColumn(f"cell_{c}", F.explode(f"cell_{c}"))
-    same = [F.col("fleet") == F.col("own_fleet"), F.col("pu_location_id") == F.col("own_pu_location_id")]
-    pairs = home.join(reach.withColumnsRenamed({f"cell_{c}": f"near_{c}" for c in step}), [*same, *[F.col(f"cell_{c}") == F.col(f"near_{c}") for c in step]])
-    close = [F.abs(_seconds(c) - _seconds(f"own_{c}")) <= seconds for c in ("pickup_ts", "dropoff_ts")]
-    pairs = pairs.where(close[0] & close[1] & (F.abs(F.col("trip_distance") - F.col("own_trip_distance")) <= miles))
-    near = pairs.groupBy(*[F.col(f"own_{c}").alias(c) for c in key]).agg((F.sum("n") - 1).alias("n_near")).where("n_near > 0")
-    return trips.join(near, key).select(*trips.columns, "n_near")
+        dealt = dealt.withColumn(f"_block_{c}", F.explode(F.sequence(block(c, -1), block(c, 1))))
+    own = [F.col(f"_block_{c}") == block(c, 0) for c in step]
+    micros = {f"_{c}": (_seconds(c) * 1_000_000).cast("long") for c in ("pickup_ts", "dropoff_ts")}
+    blocks = ["fleet", "pu_location_id", *[f"_block_{c}" for c in step]]
+    dealt = dealt.withColumns({"_own": own[0] & own[1] & own[2], **micros}).repartition(*blocks)
+
+    equal = Window.partitionBy(*blocks, "_pickup_ts", "_dropoff_ts", "trip_distance").orderBy("_own")
+    whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = dealt.withColumns({"_n": F.count("*").over(whole), "_i": F.row_number().over(equal)})
+    around = Window.partitionBy(*blocks).orderBy("_pickup_ts").rangeBetween(-seconds * 1_000_000, seconds * 1_000_000)
+    point = F.struct(F.col("_dropoff_ts").alias("at"), F.col("trip_distance").alias("miles"), F.col("_n").alias("n"))
+    close = lambda p: (F.abs(p["at"] - F.col("_dropoff_ts")) <= seconds * 1_000_000) & (F.abs(p["miles"] - F.col("trip_distance")) <= miles)
+    near = F.aggregate(
+        F.collect_list(F.when(F.col("_i") == 1, point)).over(around), F.lit(-1).cast("long"), lambda n, p: n + F.when(close(p), p["n"]).otherwise(0)
+    )
+    return counted.withColumn("n_near", near).where("_own AND n_near > 0").select(*trips.columns, "n_near")
 
 
 def _seconds(ts: str) -> Column:

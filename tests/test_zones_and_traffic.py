@@ -119,3 +119,9 @@ def test_reads_of_one_zone_and_time_open_little(spark, sf01, scratch):
         assert ok, (zone, start, end, detail)
     share = lambda *span: zone_time_store.opened_share(spark, f"{scratch}/store", *span)
     assert share(142) < 0.35 and share(None, *month) < 0.2 and share(142, *month) < 0.04
+
+
+def test_near_repeats_deal_trips_once(spark, sf01):
+    plan = traffic.near_repeats(clean_trip_rows(spark, sf01))._jdf.queryExecution().executedPlan().toString()
+    # once to remove repeats, once to compare
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
