@@ -276,3 +276,26 @@ def test_refresh_redoes_only_what_changed(spark, landing, scratch):
     restated = loading.restate_factors(spark, csv, root).collect()
     assert {r.fleet: round(r.new_co2 / r.old_co2, 6) for r in restated} == {"yellow": 1.0, "green": round(360 / 350, 6)}
     assert {fleet for (fleet, month), path in folders("enriched_trips").items() if now[fleet, month] != path} == {"green"}
+
+
+def test_verify_load_finds_lost_and_repeated_rows(spark, landing, scratch):
+    from tailpipe.plans.loading import verify_load
+
+    made, landing = landing, f"{scratch}/files"
+    fs.mkdirs(spark, landing)
+    for name in fs.list_names(spark, made):
+        if not name.startswith("_"):
+            fs.rename(spark, f"{made}/{name}", f"{landing}/{name}")
+    raw_store.load_months(spark, landing, f"{scratch}/raw", ("yellow", "green"), "2024-01", "2024-03")
+    raw = raw_store.read_raw(spark, f"{scratch}/raw")
+    lost = raw.where("NOT (fleet = 'yellow' AND source_month = 1 AND vendor_id = 1)")
+    # the same values in other columns are another row
+    moved = F.col("fare_amount"), F.lit(None).cast("double")
+    changed = lost.where("fleet = 'green' AND source_month = 2").withColumns({"extra": moved[0], "fare_amount": moved[1]})
+    found = verify_load(spark, landing, lost.union(lost.where("fleet = 'yellow' AND source_month = 3")).union(changed))
+    faults = {(r.fleet, r.source_month): tuple(r)[3:] for r in found.collect() if r.n_missing or r.n_extra}
+    # yellow's file of April was never loaded
+    assert faults == {("yellow", 1): (2, 1, 1, 0), ("yellow", 3): (2, 4, 0, 2), ("green", 2): (1, 2, 0, 1), ("yellow", 4): (1, 0, 1, 0)}
+    # rows are shuffled as digests, not whole
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("fare_amount" in line for line in exchanges)
