@@ -299,3 +299,19 @@ def test_verify_load_finds_lost_and_repeated_rows(spark, landing, scratch):
     # rows are shuffled as digests, not whole
     exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
     assert exchanges and not any("fare_amount" in line for line in exchanges)
+
+
+def test_enriched_months_are_written_without_a_shuffle(spark, scratch, monkeypatch):
+    from tailpipe.plans import loading
+    from tailpipe.schema import CLEAN_STRUCT
+    from tailpipe.sources import month_store
+
+    made = spark.createDataFrame([("yellow", *_trip(m, 5, 1.5)) for m in (1, 2)], "fleet string, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, passenger_count long, trip_distance double")
+    rows = made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CLEAN_STRUCT.fields], F.lit(1).cast("long").alias("n_rows"))
+    month_store.replace(rows, f"{scratch}/clean", None)
+    factors = spark.createDataFrame([("yellow_taxi", 500)], "vehicle_type string, co2_grams_per_mile long")
+    dealt, hint = [], type(rows).hint
+    monkeypatch.setattr(type(rows), "hint", lambda df, name, *of: dealt.append(name) or hint(df, name, *of))
+    assert loading.update_enriched_trips(spark, f"{scratch}/clean", factors, f"{scratch}/enriched")
+    assert "rebalance" not in dealt
+    assert set(month_store.current(spark, f"{scratch}/enriched").folders) == {("yellow", 202401), ("yellow", 202402)}
