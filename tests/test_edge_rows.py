@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from tailpipe.operators.buckets import bucket_stats, co2_order, extremes, top_rows
-from tailpipe.operators.cleaning import clean, quarantine
+from tailpipe.operators.cleaning import clean, dedupe_rows, quarantine
 from tailpipe.functions.trip import duration_seconds
 from tailpipe.operators.enrich import enrich
 from tailpipe.schema import CLEAN_STRUCT, FACTOR_STRUCT
@@ -147,3 +147,12 @@ def test_factor_multiplicity(spark, raw, factors):
     out = enrich(c, missing)
     assert out.count() == c.count()
     assert out.where(F.col("trip_co2_kgs").isNotNull()).count() == 0
+
+
+def test_repeats_are_compared_only_once_dealt_out(spark):
+    rows = [("yellow", i, x) for i in range(50) for x in (0.0, -0.0, float("nan"), None)] * 3
+    found = dedupe_rows(spark.createDataFrame(rows, "fleet string, vendor_id long, tip_amount double").repartition(7))
+    assert found.count() == 150
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # plans are printed from the result down to the input
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning")
