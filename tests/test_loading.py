@@ -315,3 +315,20 @@ def test_enriched_months_are_written_without_a_shuffle(spark, scratch, monkeypat
     assert loading.update_enriched_trips(spark, f"{scratch}/clean", factors, f"{scratch}/enriched")
     assert "rebalance" not in dealt
     assert set(month_store.current(spark, f"{scratch}/enriched").folders) == {("yellow", 202401), ("yellow", 202402)}
+
+
+def test_clean_months_are_written_from_the_shuffle_that_finds_repeats(spark, landing, scratch, monkeypatch):
+    from tailpipe.plans import loading
+    from tailpipe.sources import month_store
+
+    raw_store.load_months(spark, landing, f"{scratch}/raw", ("yellow", "green"), "2024-01", "2024-03")
+    dealt, frame = [], type(spark.range(0))
+    hint = frame.hint
+    monkeypatch.setattr(frame, "hint", lambda df, name, *of: dealt.append(name) or hint(df, name, *of))
+    found = []
+    for rows in (500_000, 1):
+        monkeypatch.setattr(loading, "MONTH_ROWS", rows)
+        loading.update_clean_trips(spark, f"{scratch}/raw", f"{scratch}/clean-{rows}")
+        found.append(sorted(map(str, month_store.read(spark, f"{scratch}/clean-{rows}", loading.COUNTED_TRIPS).collect())))
+    assert found[0] and found[0] == found[1]
+    assert "rebalance" not in dealt
