@@ -332,3 +332,15 @@ def test_clean_months_are_written_from_the_shuffle_that_finds_repeats(spark, lan
         found.append(sorted(map(str, month_store.read(spark, f"{scratch}/clean-{rows}", loading.COUNTED_TRIPS).collect())))
     assert found[0] and found[0] == found[1]
     assert "rebalance" not in dealt
+
+
+def test_top_stored_trip_orders_only_the_heaviest(spark):
+    from tailpipe.plans.emissions import top_stored_trip, top_trip
+    from tailpipe.schema import ENRICHED_STRUCT
+
+    nan, at = float("nan"), _trip(1, 5, 1.0)[0]
+    # made-up trips: ties, a value that is not a number, and a fleet without CO2
+    rows = [("yellow", 1, None, 2.0), ("yellow", 2, at, 2.0), ("yellow", 3, at, 1.0), ("green", 4, at, nan), ("green", 5, at, 9.0), ("red", 6, at, None)]
+    made = spark.createDataFrame(rows, "fleet string, vendor_id long, pickup_ts timestamp_ntz, trip_co2_kgs double")
+    trips = made.select(*[F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in ENRICHED_STRUCT.fields])
+    assert sorted(r.vendor_id for r in top_stored_trip(trips).collect()) == sorted(r.vendor_id for r in top_trip(trips).collect()) == [2, 4]
