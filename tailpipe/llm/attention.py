@@ -68,7 +68,8 @@ def batches(tokens: np.ndarray, bounds: np.ndarray, step: int, part: int = 0, pa
     begins, ends = np.repeat(bounds[:-1], counts) + within * step, np.repeat(bounds[1:], counts)
     # what a window reads lags one behind what it predicts
     before = WINDOW - step
-    padded = np.concatenate([np.full(before, NOTHING), tokens[-1:], tokens, np.full(step, NOTHING)])
+    nothing = np.full(WINDOW, NOTHING, tokens.dtype)
+    padded = np.concatenate([nothing[:before], tokens[-1:], tokens, nothing[:step]])
     chosen = np.arange(part, len(begins), parts)
     at_once = BATCH_TOKENS // step
     for at in range(0, len(chosen), at_once):
@@ -95,12 +96,25 @@ def exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return powers, powers @ ones, most
 
 
+def turned(a: np.ndarray) -> np.ndarray:
+    """Every matrix transposed and laid out anew, which makes products of many small ones much faster."""
+    return np.ascontiguousarray(a.swapaxes(-1, -2))
+
+
+def product_over_all(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of a.T @ b over all windows."""
+    return (a.swapaxes(-1, -2) @ b).sum(0)
+
+
 def forward(model: Model, read: np.ndarray, step: int) -> tuple[np.ndarray, ...]:
     """What windows see and make of it, the hidden states of their last ``step`` places at the end."""
-    x = model["token"][read] + model["place"]
+    x = model["token"].take(read, 0)
+    x += model["place"]
     last = x[:, -step:]
     query, key, value = last @ (model["query"] * SCALE), x @ model["key"], x @ model["value"]
-    seen, total, _ = exponentials(query @ key.transpose(0, 2, 1) + MASK[-step:])
+    scores = query @ turned(key)
+    scores += MASK[-step:]
+    seen, total, _ = exponentials(scores)
     seen /= total
     mixed = seen @ value
     return x, last, query, key, value, seen, mixed, last + mixed @ model["out"]
@@ -129,7 +143,7 @@ def log_probabilities(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> n
         inside = places >= 0
         hidden, places = forward(model, read, WINDOW // 2)[-1][inside], places[inside]
         order, groups = members(tokens[places])
-        hidden, places = hidden[order], places[order]
+        hidden, places = hidden.take(order, 0), places[order]
         wanted, row = tokens[places], np.arange(len(places))
         for scores, own in ((hidden @ model["group"] + model["group_bias"], wanted // GROUP), (member_scores(model, hidden, groups), wanted % GROUP)):
             _, total, less = exponentials(scores)
@@ -144,7 +158,7 @@ def gradients(model: Model, read: np.ndarray, places: np.ndarray, tokens: np.nda
     wanted = tokens[places.ravel()[inside]]
     order, groups = members(wanted)
     inside, wanted = inside[order], wanted[order]
-    rows, state, each = np.arange(len(wanted)), flat(hidden)[inside], np.float32(1 / len(wanted))
+    rows, state, each = np.arange(len(wanted)), flat(hidden).take(inside, 0), np.float32(1 / len(wanted))
 
     def missed(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
         share, total, _ = exponentials(scores)
@@ -155,31 +169,33 @@ def gradients(model: Model, read: np.ndarray, places: np.ndarray, tokens: np.nda
     by_group = missed(state @ model["group"] + model["group_bias"], wanted // GROUP)
     by_member = missed(member_scores(model, state, groups), wanted % GROUP)
     out = {"group": state.T @ by_group, "group_bias": by_group.sum(0), "member": np.zeros_like(model["member"]), "member_bias": np.zeros_like(model["member_bias"])}
-    d_state = by_group @ model["group"].T
+    d_state, back = by_group @ turned(model["group"]), turned(model["member"])
     for g, some in groups:
         out["member"][g] = state[some].T @ by_member[some]
         out["member_bias"][g] = by_member[some].sum(0)
-        d_state[some] += by_member[some] @ model["member"][g].T
+        d_state[some] += by_member[some] @ back[g]
     d_last = np.zeros_like(last)
     flat(d_last)[inside] = d_state
 
-    out["out"] = flat(mixed).T @ flat(d_last)
-    d_mixed = d_last @ model["out"].T
-    d_seen, d_value = d_mixed @ value.transpose(0, 2, 1), seen.transpose(0, 2, 1) @ d_mixed
+    out["out"] = product_over_all(mixed, d_last)
+    d_mixed = d_last @ turned(model["out"])
+    d_seen, d_value = d_mixed @ turned(value), seen.transpose(0, 2, 1) @ d_mixed
     # the sum over all that is seen, without adding it up again
-    d_seen -= (d_mixed * mixed).sum(-1, keepdims=True)
+    d_seen -= np.einsum("wpd,wpd->wp", d_mixed, mixed)[..., None]
     d_seen *= seen
     d_query, d_key = d_seen @ key, d_seen.transpose(0, 2, 1) @ query
-    out |= {"query": flat(last).T @ flat(d_query) * SCALE, "key": flat(x).T @ flat(d_key), "value": flat(x).T @ flat(d_value)}
-    d_x = d_key @ model["key"].T + d_value @ model["value"].T
-    d_x[:, -places.shape[1]:] += d_last + d_query @ (model["query"].T * SCALE)
+    out |= {"query": product_over_all(last, d_query) * SCALE, "key": product_over_all(x, d_key), "value": product_over_all(x, d_value)}
+    d_x = d_key @ turned(model["key"])
+    d_x += d_value @ turned(model["value"])
+    d_last += d_query @ turned(model["query"] * SCALE)
+    d_x[:, -places.shape[1]:] += d_last
     out["place"] = d_x.sum(0)
     # rows of a token side by side, then added up
     order = np.argsort(read.ravel().astype(np.int16), kind="stable")
     sorted_read = read.ravel()[order]
     begins = np.append(0, np.flatnonzero(np.diff(sorted_read)) + 1)
     out["token"] = np.zeros_like(model["token"])
-    out["token"][sorted_read[begins]] = np.add.reduceat(flat(d_x)[order], begins, axis=0)
+    out["token"][sorted_read[begins]] = np.add.reduceat(flat(d_x).take(order, 0), begins, axis=0)
     return out
 
 

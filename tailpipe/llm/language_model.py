@@ -27,7 +27,11 @@ from tailpipe.llm.words import mix
 from tailpipe.sources.workdir import run_dir
 
 #: Bytes of text in a chunk; a longer document is one of its own.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
+#: Words handled at once within a chunk; bounds the working memory of every task.
+BLOCK_WORDS = 1 << 16
+#: Ids that are learnt from together, unless a single chunk has more.
+LEARN_TOKENS = 4 << 20
 #: Ids whose words are counted by one task, about.
 RANGE_TOKENS = 8 << 20
 ROUNDS = 4
@@ -55,26 +59,31 @@ class Vocabulary:
         words, text = split.flatten(), np.repeat(np.arange(len(texts)), split.value_lengths().to_numpy())
         some = pc.not_equal(words, "")
         words, text = words.filter(some).dictionary_encode(), text[some.to_numpy(zero_copy_only=False)]
-        ids, lengths = self._encode_each(words.dictionary.to_pylist())
-        counts = np.bincount(text, minlength=len(texts))
+        each = [self._encode_each(words.dictionary.slice(at, BLOCK_WORDS).to_pylist()) for at in range(0, len(words.dictionary), BLOCK_WORDS)]
         # the end of every text goes in as one more word
-        order = np.insert(words.indices.to_numpy().astype(np.int64), np.cumsum(counts), len(lengths))
-        ids, lengths = np.append(ids, self.end), np.append(lengths, 1)
-        begins, taken = np.cumsum(lengths) - lengths, lengths[order]
-        ends = np.cumsum(taken)
-        spread = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[order] - (ends - taken), taken)
+        ids, lengths = (np.concatenate(parts) for parts in zip(*each, (np.array([self.end], self.kind), np.array([1]))))
+        counts = np.bincount(text, minlength=len(texts))
+        order = np.insert(words.indices.to_numpy(), np.cumsum(counts), len(lengths) - 1)
+        begins = np.cumsum(lengths) - lengths
+
+        def spread(some: np.ndarray) -> np.ndarray:
+            taken = lengths[some]
+            ends = np.cumsum(taken)
+            return ids[np.arange(ends[-1]) + np.repeat(begins[some] - (ends - taken), taken)]
+
+        found = [spread(order[at : at + BLOCK_WORDS]) for at in range(0, len(order), BLOCK_WORDS)]
         last = np.cumsum(counts + 1) - 1
-        return ids[spread].astype(self.kind), np.diff(ends[last], prepend=0)
+        return np.concatenate([ids[:0], *found]), np.diff(np.cumsum(lengths[order])[last], prepend=0)
 
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every word after a space, one after the other, and how many each has."""
-        ids = self.encoding.encode_to_numpy("".join(" " + word for word in words)) if words else np.zeros(0, np.int64)
+        ids = self.encoding.encode_to_numpy(" " + " ".join(words))
         begins = np.flatnonzero(self.begins[ids])
         if len(begins) == len(words) and not any(word[-1].isspace() or word[0].isspace() for word in words):
-            return ids.astype(np.int64), np.diff(begins, append=len(ids))
+            return ids.astype(self.kind), np.diff(begins, append=len(ids))
         # white space beyond ASCII inside words can join with the space between them
         each = [self.encoding.encode_ordinary(" " + word) for word in words]
-        return np.concatenate([np.array(x, np.int64) for x in each]), np.array([len(x) for x in each])
+        return np.concatenate([np.array(x, self.kind) for x in each]), np.array([len(x) for x in each])
 
 
 @lru_cache(maxsize=2)
@@ -112,7 +121,7 @@ class Chunk:
     def __init__(self, row: dict, known: Vocabulary):
         self.number, self.doc_ids, self.learns = row["chunk"], row["doc_ids"], np.array(row["learns"], bool)
         self.bounds = np.append(0, np.cumsum(row["sizes"])).astype(np.int64)
-        self.ids = np.frombuffer(row["ids"], known.kind).astype(np.int64)
+        self.ids = np.frombuffer(row["ids"], known.kind)
         self.known = known
 
     def learning(self) -> tuple[np.ndarray, np.ndarray]:
@@ -123,9 +132,16 @@ class Chunk:
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Where every word begins, an end of text counted as one, and its name: a 64-bit hash of its ids."""
         begins = np.flatnonzero(self.known.begins[self.ids])
-        place = np.arange(len(self.ids)) - np.repeat(begins, np.diff(begins, append=len(self.ids)))
-        hashed = mix(mix(self.ids.astype(np.uint64), place.astype(np.uint64)), np.uint64(1))
-        return begins, mix(np.add.reduceat(hashed, begins), np.uint64(2))
+        bounds = np.append(begins, len(self.ids))
+
+        def names(of: np.ndarray) -> np.ndarray:
+            """Names of the words between the bounds ``of``."""
+            ids, starts = self.ids[of[0] : of[-1]].astype(np.uint64), of[:-1] - of[0]
+            place = np.arange(len(ids)) - np.repeat(starts, np.diff(of))
+            hashed = mix(mix(ids, place.astype(np.uint64)), np.uint64(1))
+            return mix(np.add.reduceat(hashed, starts), np.uint64(2))
+
+        return begins, np.concatenate([names(bounds[at : at + BLOCK_WORDS + 1]) for at in range(0, len(begins), BLOCK_WORDS)])
 
 
 def chunks_in(batches: Iterator[pa.RecordBatch], known: Vocabulary) -> Iterator[Chunk]:
@@ -134,6 +150,21 @@ def chunks_in(batches: Iterator[pa.RecordBatch], known: Vocabulary) -> Iterator[
             yield Chunk({name: batch.column(name)[i].as_py() for name in batch.schema.names}, known)
 
 
+def training_texts(chunks: Iterator[Chunk]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and bounds of the training texts, those of many chunks together."""
+    parts, held = [], 0
+    joined = lambda: (np.concatenate([ids for ids, _ in parts]), np.append(0, np.cumsum(np.concatenate([np.diff(bounds) for _, bounds in parts]))))
+    for chunk in chunks:
+        part = chunk.learning()
+        if parts and held + len(part[0]) > LEARN_TOKENS:
+            yield joined()
+            parts, held = [], 0
+        parts.append(part)
+        held += len(part[0])
+    if parts:
+        yield joined()
+
+
 def id_counts(chunks: DataFrame, ranks: bytes) -> np.ndarray:
     """How often training texts have every id."""
 
@@ -159,7 +190,7 @@ class Classes:
         weights = counts + 1
         order = np.argsort(-counts, kind="stable")
         single, rest = order[:SINGLE], order[SINGLE:]
-        self.of = np.zeros(len(counts), np.int64)
+        self.of = np.zeros(len(counts), np.int16)
         self.of[single] = np.arange(len(single))
         upto, shared = np.cumsum(weights[rest]), attention.TOKENS - SINGLE
         if len(rest):
@@ -178,8 +209,7 @@ def train(chunks: DataFrame, ranks: bytes, classes: Classes, rounds: int = ROUND
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             trainer, read = attention.Trainer(attention.unpack(begun), rate), 0
-            for chunk in chunks_in(batches, vocabulary(ranks)):
-                ids, bounds = chunk.learning()
+            for ids, bounds in training_texts(chunks_in(batches, vocabulary(ranks))):
                 trainer.learn(classes.of[ids], bounds, number, rounds)
                 read += len(ids)
             if read:
@@ -241,7 +271,8 @@ def scored(chunks: DataFrame, counts: DataFrame, ranks: bytes, classes: Classes,
         (chunk,) = chunks_in(chunk.to_batches(), vocabulary(ranks))
         begins, names = chunk.words()
         times = np.frombuffer(b"".join(answers.sort_by("range")["counts"].to_pylist()), np.int64)[np.unique(names, return_inverse=True)[1]]
-        given = attention.log_probabilities(attention.unpack(packed), classes.of[chunk.ids], chunk.bounds) + classes.within[chunk.ids]
+        given = classes.within[chunk.ids]
+        given += attention.log_probabilities(attention.unpack(packed), classes.of[chunk.ids], chunk.bounds)
         text = np.searchsorted(begins, chunk.bounds[:-1])
         sums = lambda values: np.add.reduceat(values, text)
         return pa.table({
@@ -268,8 +299,8 @@ def score(docs: DataFrame, learns: Column, ranks: bytes) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(learns, F.lit(False)).alias("learns"), F.col("text").cast("string"))
     encoded(texts, ranks).write.option("compression", "zstd").parquet(f"{folder}/ids")
     chunks = spark.read.parquet(f"{folder}/ids")
-    size = chunks.agg(F.sum(F.octet_length("ids"))).first()[0] or 0
-    word_counts(chunks, ranks, size // vocabulary(ranks).kind.itemsize // RANGE_TOKENS + 1).write.option("compression", "zstd").parquet(f"{folder}/words")
+    size = chunks.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    word_counts(chunks, ranks, size // RANGE_TOKENS + 1).write.option("compression", "zstd").parquet(f"{folder}/words")
     counts = spark.read.parquet(f"{folder}/words")
     total, distinct = (x or 0 for x in counts.agg(F.sum("total"), F.sum("distinct")).first())
     classes = Classes(id_counts(chunks, ranks))

@@ -1,6 +1,7 @@
 """The attention model's gradients, and scores of a language model on small made-up documents."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -65,6 +66,18 @@ def test_words_are_encoded_as_on_their_own():
             assert part.tolist() == [i for w in words for i in known.encoding.encode_ordinary(" " + w.decode())] + [known.end]
 
 
+def test_a_full_chunk_takes_little_memory():
+    known = language_model.vocabulary(bpe.read_ranks())
+    text = pa.array(["cat dog " * (language_model.CHUNK_BYTES // 8)])
+    tracemalloc.start()
+    ids, sizes = known.encode(text)
+    begins, names = language_model.Chunk({"chunk": 0, "doc_ids": [1], "learns": [True], "sizes": sizes, "ids": ids.tobytes()}, known).words()
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(begins) == len(names) == language_model.CHUNK_BYTES // 4 + 1 and len(set(names.tolist())) == 3
+    assert most < 64 << 20
+
+
 @pytest.mark.parametrize("small", [False, True])
 def test_scores(spark, monkeypatch, small):
     if small:
