@@ -10,6 +10,8 @@ of the GROUP tokens in it, each from the same hidden state.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
+from math import prod
 
 import numpy as np
 
@@ -36,6 +38,14 @@ SHAPES = {
 Model = dict[str, np.ndarray]
 
 
+def keep_memory() -> None:
+    """Lets this process use the memory of freed arrays again, instead of returning it to the system after every batch.
+
+    The C library keeps about twice as much free memory as the largest array that it has released so far.
+    """
+    np.empty(16 << 20, np.uint8)
+
+
 def new_model(shares: np.ndarray, seed: int = 11) -> Model:
     """An untrained model that gives every token its share, whatever comes before."""
     rng = np.random.default_rng(seed)
@@ -52,9 +62,8 @@ def pack(model: Model) -> np.ndarray:
 
 
 def unpack(values: np.ndarray) -> Model:
-    ends = np.cumsum([int(np.prod(shape)) for shape in SHAPES.values()])
-    parts = np.split(np.asarray(values, np.float32), ends[:-1])
-    return {name: part.reshape(shape).copy() for (name, shape), part in zip(SHAPES.items(), parts)}
+    values, ends = np.asarray(values, np.float32), [0, *accumulate(map(prod, SHAPES.values()))]
+    return {name: values[a:b].reshape(shape).copy() for (name, shape), a, b in zip(SHAPES.items(), ends, ends[1:])}
 
 
 def batches(tokens: np.ndarray, bounds: np.ndarray, step: int, part: int = 0, parts: int = 1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,15 +94,18 @@ def exponentials(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
     Nothing is, unless the sums would leave the range of 32 bits.
     """
-    ones = np.ones((scores.shape[-1], 1), np.float32)
+    def summed(powers: np.ndarray) -> np.ndarray:
+        # one product for all rows is much faster than one for each matrix
+        return (powers.reshape(-1, powers.shape[-1]) @ np.ones(powers.shape[-1], powers.dtype)).reshape(*powers.shape[:-1], 1)
+
     with np.errstate(over="ignore"):
         powers = np.exp(scores)
-        total = powers @ ones
+        total = summed(powers)
     if total.size and 1e-30 < total.min() and total.max() < 1e30:
         return powers, total, 0.0
     most = scores.max(-1, keepdims=True)
     powers = np.exp(scores - most)
-    return powers, powers @ ones, most
+    return powers, summed(powers), most
 
 
 def turned(a: np.ndarray) -> np.ndarray:
@@ -101,23 +113,23 @@ def turned(a: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(a.swapaxes(-1, -2))
 
 
-def product_over_all(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The sum of a.T @ b over all windows."""
-    return (a.swapaxes(-1, -2) @ b).sum(0)
-
-
 def forward(model: Model, read: np.ndarray, step: int) -> tuple[np.ndarray, ...]:
-    """What windows see and make of it, the hidden states of their last ``step`` places at the end."""
+    """What windows see and make of it, the hidden states of their last ``step`` places at the end.
+
+    Matrices that apply one after the other are multiplied with each other first: query with key, and value with out.
+    """
     x = model["token"].take(read, 0)
     x += model["place"]
-    last = x[:, -step:]
-    query, key, value = last @ (model["query"] * SCALE), x @ model["key"], x @ model["value"]
-    scores = query @ turned(key)
+    last, across = x[:, -step:], turned(x)
+    query = last @ (model["query"] @ model["key"].T * SCALE)
+    scores = query @ across
     scores += MASK[-step:]
     seen, total, _ = exponentials(scores)
     seen /= total
-    mixed = seen @ value
-    return x, last, query, key, value, seen, mixed, last + mixed @ model["out"]
+    mixed = seen @ x
+    hidden = mixed @ (model["value"] @ model["out"])
+    hidden += last
+    return x, last, across, query, seen, mixed, hidden
 
 
 def members(wanted: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
@@ -128,74 +140,85 @@ def members(wanted: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     return order, [(g, slice(a, b)) for g, (a, b) in enumerate(zip([0, *ends], ends)) if b > a]
 
 
-def member_scores(model: Model, hidden: np.ndarray, groups: list[tuple[int, slice]]) -> np.ndarray:
-    scores = np.empty((len(hidden), GROUP), np.float32)
+def predictors(model: Model) -> np.ndarray:
+    """For every group a matrix that scores all groups and then its own tokens, with the biases as a last row."""
+    groups = np.vstack([model["group"], model["group_bias"]])
+    members = np.concatenate([model["member"], model["member_bias"][:, None]], 1)
+    return np.concatenate([np.broadcast_to(groups, members.shape), members], 2)
+
+
+def scores_of(predict: np.ndarray, hidden: np.ndarray, chosen: np.ndarray, groups: list[tuple[int, slice]]) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen hidden states with a one at the end of each, and their scores of groups and of tokens in their group."""
+    state = np.ones((len(chosen), WIDTH + 1), hidden.dtype)
+    state[:, :WIDTH] = hidden.reshape(-1, WIDTH).take(chosen, 0)
+    scores = np.empty((len(chosen), 2 * GROUP), hidden.dtype)
     for g, rows in groups:
-        np.matmul(hidden[rows], model["member"][g], out=scores[rows])
-        scores[rows] += model["member_bias"][g]
-    return scores
+        np.matmul(state[rows], predict[g], out=scores[rows])
+    return state, scores.reshape(-1, 2, GROUP)
+
+
+def places_of(wanted: np.ndarray) -> np.ndarray:
+    """Where the scores of each wanted token's group and of itself are among all scores of its batch."""
+    group, member = np.divmod(wanted, GROUP)
+    row = np.arange(0, 2 * GROUP * len(wanted), 2 * GROUP)
+    return np.stack([row + group, row + (member + GROUP)])
 
 
 def log_probabilities(model: Model, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Natural log of the probability of every token, given those before it in its text."""
-    out = np.zeros(len(tokens), np.float32)
+    out, predict = np.zeros(len(tokens), np.float32), predictors(model)
     for read, places in batches(tokens, bounds, WINDOW // 2):
-        inside = places >= 0
-        hidden, places = forward(model, read, WINDOW // 2)[-1][inside], places[inside]
-        order, groups = members(tokens[places])
-        hidden, places = hidden.take(order, 0), places[order]
-        wanted, row = tokens[places], np.arange(len(places))
-        for scores, own in ((hidden @ model["group"] + model["group_bias"], wanted // GROUP), (member_scores(model, hidden, groups), wanted % GROUP)):
-            _, total, less = exponentials(scores)
-            out[places] += scores[row, own] - (np.log(total) + less)[:, 0]
+        inside = np.flatnonzero(places.ravel() >= 0)
+        order, groups = members(tokens[places.ravel()[inside]])
+        inside = inside[order]
+        places = places.ravel()[inside]
+        _, scores = scores_of(predict, forward(model, read, WINDOW // 2)[-1], inside, groups)
+        _, total, less = exponentials(scores)
+        out[places] = scores.take(places_of(tokens[places])).sum(0) - (np.log(total) + less).sum((1, 2))
     return out
 
 
 def gradients(model: Model, read: np.ndarray, places: np.ndarray, tokens: np.ndarray) -> Model:
     """Gradient of the mean negative log probability of the tokens at ``places``."""
-    x, last, query, key, value, seen, mixed, hidden = forward(model, read, places.shape[1])
+    x, last, across, query, seen, mixed, hidden = forward(model, read, places.shape[1])
     flat, inside = lambda a: a.reshape(-1, a.shape[-1]), np.flatnonzero(places.ravel() >= 0)
     wanted = tokens[places.ravel()[inside]]
     order, groups = members(wanted)
     inside, wanted = inside[order], wanted[order]
-    rows, state, each = np.arange(len(wanted)), flat(hidden).take(inside, 0), np.float32(1 / len(wanted))
-
-    def missed(scores: np.ndarray, own: np.ndarray) -> np.ndarray:
-        share, total, _ = exponentials(scores)
-        share *= each / total
-        share[rows, own] -= each
-        return share
-
-    by_group = missed(state @ model["group"] + model["group_bias"], wanted // GROUP)
-    by_member = missed(member_scores(model, state, groups), wanted % GROUP)
-    out = {"group": state.T @ by_group, "group_bias": by_group.sum(0), "member": np.zeros_like(model["member"]), "member_bias": np.zeros_like(model["member_bias"])}
-    d_state, back = by_group @ turned(model["group"]), turned(model["member"])
+    predict, each = predictors(model), np.float32(1 / len(wanted))
+    state, scores = scores_of(predict, hidden, inside, groups)
+    missed, total, _ = exponentials(scores)
+    missed *= each / total
+    missed.ravel()[places_of(wanted)] -= each
+    missed = missed.reshape(-1, 2 * GROUP)
+    by_predict, d_state, back = np.zeros_like(predict), np.empty((len(wanted), WIDTH), state.dtype), turned(predict[:, :WIDTH])
     for g, some in groups:
-        out["member"][g] = state[some].T @ by_member[some]
-        out["member_bias"][g] = by_member[some].sum(0)
-        d_state[some] += by_member[some] @ back[g]
-    d_last = np.zeros_like(last)
+        np.matmul(state[some].T, missed[some], out=by_predict[g])
+        np.matmul(missed[some], back[g], out=d_state[some])
+    by_group, by_member = by_predict[..., :GROUP].sum(0), by_predict[..., GROUP:]
+    out = {"group": by_group[:-1], "group_bias": by_group[-1], "member": by_member[:, :-1], "member_bias": by_member[:, -1]}
+    d_last = np.zeros_like(hidden)
     flat(d_last)[inside] = d_state
 
-    out["out"] = product_over_all(mixed, d_last)
-    d_mixed = d_last @ turned(model["out"])
-    d_seen, d_value = d_mixed @ turned(value), seen.transpose(0, 2, 1) @ d_mixed
+    by_out = flat(mixed).T @ flat(d_last)
+    out |= {"value": by_out @ model["out"].T, "out": model["value"].T @ by_out}
+    d_mixed = d_last @ turned(model["value"] @ model["out"])
+    d_scores = d_mixed @ across
     # the sum over all that is seen, without adding it up again
-    d_seen -= np.einsum("wpd,wpd->wp", d_mixed, mixed)[..., None]
-    d_seen *= seen
-    d_query, d_key = d_seen @ key, d_seen.transpose(0, 2, 1) @ query
-    out |= {"query": product_over_all(last, d_query) * SCALE, "key": product_over_all(x, d_key), "value": product_over_all(x, d_value)}
-    d_x = d_key @ turned(model["key"])
-    d_x += d_value @ turned(model["value"])
-    d_last += d_query @ turned(model["query"] * SCALE)
+    d_scores -= np.einsum("wpd,wpd->wp", d_mixed, mixed)[..., None]
+    d_scores *= seen
+    d_query = d_scores @ x
+    by_query = flat(last).T @ flat(d_query) * SCALE
+    out |= {"query": by_query @ model["key"], "key": by_query.T @ model["query"]}
+    d_x = seen.swapaxes(-1, -2) @ d_mixed
+    d_x += d_scores.swapaxes(-1, -2) @ query
+    d_last += d_query @ turned(model["query"] @ model["key"].T * SCALE)
     d_x[:, -places.shape[1]:] += d_last
     out["place"] = d_x.sum(0)
-    # rows of a token side by side, then added up
-    order = np.argsort(read.ravel().astype(np.int16), kind="stable")
-    sorted_read = read.ravel()[order]
-    begins = np.append(0, np.flatnonzero(np.diff(sorted_read)) + 1)
+    # two numbers are added at a time, as the parts of a complex one
+    pairs, half = np.result_type(d_x, np.complex64), WIDTH // 2
     out["token"] = np.zeros_like(model["token"])
-    out["token"][sorted_read[begins]] = np.add.reduceat(flat(d_x).take(order, 0), begins, axis=0)
+    np.add.at(out["token"].view(pairs).ravel(), (read[..., None].astype(np.intp) * half + np.arange(half)).ravel(), d_x.view(pairs).ravel())
     return out
 
 
@@ -204,14 +227,16 @@ class Trainer:
 
     def __init__(self, model: Model, rate: float = LEARNING_RATE):
         self.model, self.rate, self.steps = model, rate, 0
-        self.mean, self.spread = ({name: np.zeros_like(v) for name, v in model.items()} for _ in range(2))
+        self.mean, self.spread = (np.zeros_like(pack(model)) for _ in range(2))
 
     def learn(self, tokens: np.ndarray, bounds: np.ndarray, part: int = 0, parts: int = 1) -> None:
         """Goes once through one of ``parts`` equal parts of the windows of some texts."""
         for read, places in batches(tokens, bounds, WINDOW, part, parts):
             self.steps += 1
             rate = np.float32(self.rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps))
-            for name, g in gradients(self.model, read, places, tokens).items():
-                self.mean[name] += np.float32(0.1) * (g - self.mean[name])
-                self.spread[name] += np.float32(0.01) * (g * g - self.spread[name])
-                self.model[name] -= rate * self.mean[name] / (np.sqrt(self.spread[name]) + np.float32(1e-8))
+            slopes = pack(gradients(self.model, read, places, tokens))
+            self.mean += np.float32(0.1) * (slopes - self.mean)
+            slopes *= slopes
+            self.spread += np.float32(0.01) * (slopes - self.spread)
+            for name, change in unpack(rate * self.mean / (np.sqrt(self.spread) + np.float32(1e-8))).items():
+                self.model[name] -= change

@@ -77,9 +77,10 @@ class Vocabulary:
 
     def _encode_each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every word after a space, one after the other, and how many each has."""
-        ids = self.encoding.encode_to_numpy(" " + " ".join(words))
+        joined = " ".join(words)
+        ids = self.encoding.encode_to_numpy(" " + joined)
         begins = np.flatnonzero(self.begins[ids])
-        if len(begins) == len(words) and not any(word[-1].isspace() or word[0].isspace() for word in words):
+        if len(begins) == len(words) and " ".join(joined.split()) == joined:
             return ids.astype(self.kind), np.diff(begins, append=len(ids))
         # white space beyond ASCII inside words can join with the space between them
         each = [self.encoding.encode_ordinary(" " + word) for word in words]
@@ -88,6 +89,8 @@ class Vocabulary:
 
 @lru_cache(maxsize=2)
 def vocabulary(rank_file: bytes) -> Vocabulary:
+    # every task that works on ids comes by here first
+    attention.keep_memory()
     return Vocabulary(rank_file)
 
 
@@ -208,8 +211,8 @@ def train(chunks: DataFrame, ranks: bytes, classes: Classes, rounds: int = ROUND
         begun, rate = attention.pack(model), attention.LEARNING_RATE * (1 - 0.8 * number / rounds)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            trainer, read = attention.Trainer(attention.unpack(begun), rate), 0
-            for ids, bounds in training_texts(chunks_in(batches, vocabulary(ranks))):
+            known, trainer, read = vocabulary(ranks), attention.Trainer(attention.unpack(begun), rate), 0
+            for ids, bounds in training_texts(chunks_in(batches, known)):
                 trainer.learn(classes.of[ids], bounds, number, rounds)
                 read += len(ids)
             if read:

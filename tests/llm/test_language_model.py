@@ -1,8 +1,11 @@
 """The attention model's gradients, and scores of a language model on small made-up documents."""
 
 import math
+import subprocess
+import sys
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +69,34 @@ def test_words_are_encoded_as_on_their_own():
             assert part.tolist() == [i for w in words for i in known.encoding.encode_ordinary(" " + w.decode())] + [known.end]
 
 
+def test_white_space_beyond_ascii_stays_in_its_word():
+    known = language_model.vocabulary(bpe.read_ranks())
+    for text in ("one\u00a0 two", "one \u2003two", "one\u00a0two three", "one\x1c two", "\u3000 x"):
+        ids, _ = known.encode(pa.array([text]))
+        words = [word for word in text.split(" ") if word]
+        assert ids.tolist() == [i for w in words for i in known.encoding.encode_ordinary(" " + w)] + [known.end]
+
+
+def test_training_uses_its_memory_again():
+    code = """
+import resource
+import numpy as np
+from tailpipe.llm import attention, bpe, language_model
+
+language_model.vocabulary(bpe.read_ranks())
+model = attention.new_model(np.full(attention.TOKENS, 1 / attention.TOKENS))
+trainer, tokens, bounds = attention.Trainer(model), np.arange(1 << 17, dtype=np.int16) % attention.TOKENS, np.array([0, 1 << 17])
+attention.log_probabilities(model, tokens, bounds)
+trainer.learn(tokens, bounds)
+before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+trainer.learn(tokens, bounds)
+print(resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before)
+"""
+    done = subprocess.run([sys.executable, "-c", code], cwd=Path(attention.__file__).parents[2], capture_output=True, text=True, check=True)
+    # pages that 32 batches newly asked the system for; one batch works on thousands
+    assert int(done.stdout) < 1000
+
+
 def test_a_full_chunk_takes_little_memory():
     known = language_model.vocabulary(bpe.read_ranks())
     text = pa.array(["cat dog " * (language_model.CHUNK_BYTES // 8)])
